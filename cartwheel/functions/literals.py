@@ -131,6 +131,19 @@ def canonical_json(text: Column) -> Column:
     return F.coalesce(native, _canonical_udf(leftover))
 
 
+def with_canonical(df, source: str, name: str):
+    """Add ``name`` = canonical JSON of column ``source`` as DataFrame steps.
+
+    The fast-path result is a column of its own, so the pattern match and
+    the JVM parse run once per row, and only the rows it leaves null are
+    passed to the Python fallback.
+    """
+    text = F.col(source)
+    df = df.withColumn("_native", native_canonical(text))
+    leftover = F.when(text.isNotNull() & F.col("_native").isNull(), text)
+    return df.withColumn(name, F.coalesce(F.col("_native"), _canonical_udf(leftover))).drop("_native")
+
+
 def json_kind(canonical: Column) -> Column:
     """'object', 'list' or 'scalar' for canonical JSON text (null stays null)."""
     first = F.substring(canonical, 1, 1)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.literals import canonical_json, json_kind
+from cartwheel.functions.literals import json_kind, with_canonical
 
 INT_TEXT = r"^-?[0-9]+\z"
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
@@ -24,7 +24,7 @@ LINE_COLUMNS = ["booking_id", "session_id", "customer_id", "created_at", "produc
 
 def with_basket(df: DataFrame, col: str = "product_metadata", name: str = "basket") -> DataFrame:
     """Add the canonical JSON text of the basket (null when unreadable)."""
-    return df.withColumn(name, canonical_json(F.col(col)))
+    return with_canonical(df, col, name)
 
 
 def basket_size(basket: Column) -> Column:
@@ -33,9 +33,9 @@ def basket_size(basket: Column) -> Column:
 
 
 def basket_elements(basket: Column) -> Column:
-    """Elements as ``map<string,string>``; null unless every element is an object."""
-    return F.when(json_kind(basket) == "list",
-                  F.from_json(basket, "array<map<string,string>>"))
+    """Elements as ``map<string,string>``; null unless the basket is a list whose
+    every element is an object (``from_json`` gives null for anything else)."""
+    return F.from_json(basket, "array<map<string,string>>")
 
 
 def _field(m: Column, name: str) -> Column:
@@ -60,9 +60,8 @@ def element_typed(m: Column) -> Column:
                                               _try_cast(price, "decimal(18,2)").isNotNull()))
 
 
-def valid_items(basket: Column) -> Column:
-    """Typed items of a basket that yields lines; null when it yields none."""
-    elems = basket_elements(basket)
+def items_from_elements(elems: Column) -> Column:
+    """Typed items from parsed elements; null when the basket yields no lines."""
     items = F.transform(elems, lambda m: F.struct(
         _try_cast(_field(m, "product_id"), "bigint").alias("product_id"),
         _try_cast(_field(m, "quantity"), "int").alias("quantity"),
@@ -70,6 +69,16 @@ def valid_items(basket: Column) -> Column:
     return F.when(F.forall(elems, element_ok), items)
 
 
+def with_items(df: DataFrame, basket_col: str = "basket") -> DataFrame:
+    """Add ``items`` (typed elements, null when the basket yields no lines).
+
+    Parsed elements are a column of their own so the parse runs once per row
+    even though two expressions read it.
+    """
+    return (df.withColumn("_elems", basket_elements(F.col(basket_col)))
+            .withColumn("items", items_from_elements(F.col("_elems"))).drop("_elems"))
+
+
 def line_items(bookings: DataFrame, basket_col: str | None = None) -> DataFrame:
     """One row per element of each basket that yields lines.
 
@@ -81,7 +90,7 @@ def line_items(bookings: DataFrame, basket_col: str | None = None) -> DataFrame:
     if basket_col is None:
         bookings = with_basket(bookings)
         basket_col = "basket"
-    exploded = bookings.withColumn("_item", F.explode(valid_items(F.col(basket_col))))
+    exploded = with_items(bookings, basket_col).withColumn("_item", F.explode("items"))
     return exploded.select(*[F.col(f"_item.{c}").alias(c) if c in ("product_id", "quantity", "item_price")
                              else F.col(c) for c in LINE_COLUMNS])
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.common import on_dates
-from cartwheel.operators.baskets import line_items, valid_items, with_basket
+from cartwheel.operators.baskets import line_items, with_basket, with_items
 from cartwheel.operators.cleaning import dedupe_exact, lower_ids
 from cartwheel.sources.exports import BOOKINGS, CLICKS, CUSTOMERS, PRODUCTS, read_export
 
@@ -43,8 +43,7 @@ def clicks(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
 def bookings_with_items(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
     """Cleaned bookings plus ``basket`` (canonical text) and ``items`` (typed
     elements, null when the basket yields no lines) and ``n_lines``."""
-    df = with_basket(bookings(spark, root, first, last))
-    df = df.withColumn("items", valid_items(F.col("basket")))
+    df = with_items(with_basket(bookings(spark, root, first, last)))
     return df.withColumn("n_lines", F.coalesce(F.size("items"), F.lit(0)))
 
 
