@@ -33,15 +33,15 @@ def build_session(master: str = "local[*]", app_name: str = "cartwheel",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for cutting lineage of iterative jobs.
 
-    On a cluster this must be storage every executor can reach, so it is read
-    from the session; callers that run without one (tests, local runs) set it
-    before calling.
+    ``spark.checkpoint.dir`` is read from the session; where it is unset the
+    warehouse's ``_checkpoints`` folder is used, which lives on the same
+    shared storage as the tables.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = f"{warehouse_root(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
