@@ -29,14 +29,14 @@ from pyspark.sql import functions as F
 from cartwheel.functions import ship_with_tasks
 from cartwheel.llm.groups import in_blocks, key_groups
 from cartwheel.llm.links import components, saved
-from cartwheel.llm.words import mix, signed, split_words, text_slices, window_hashes
+from cartwheel.llm.words import distinct, mix, signed, split_words, text_slices, window_hashes
 
 ship_with_tasks(__name__)
 
 COUNTERS = 1 << 18
 COUNTER_BLOCK = 1 << 12
 BITS = 1024
-LEAF = 64
+LEAF = 128
 
 
 def document_sets(batch: pa.RecordBatch, shingle_words: int):
@@ -52,11 +52,31 @@ def document_sets(batch: pa.RecordBatch, shingle_words: int):
         for i in range(part.rows):
             lo, hi = first[i], first[i + 1]
             if hi - lo >= shingle_words:
-                yield part.first + i, np.unique(windows[lo:hi - shingle_words + 1])
+                yield part.first + i, distinct(windows[lo:hi - shingle_words + 1])
             elif hi > lo:
                 yield part.first + i, window_hashes(words.hashes[lo:hi], hi - lo)
 
 
+def bitmaps(shingles: np.ndarray) -> bytes:
+    """Two bitmaps of a set: ``BITS`` OR-ed bits, then the parity of shingles per bit.
+
+    The first bounds an overlap for whole groups of sets. The second differs
+    in at most one bit per shingle that two sets don't share, which also tells
+    large sets apart, whose first bitmaps are full; it grows with the set.
+    """
+    width = max(BITS, 1 << (len(shingles) // 2).bit_length())
+    parity = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    filled = parity.reshape(-1, BITS).any(axis=0)
+    filled[(shingles & np.uint64(BITS - 1)).astype(np.int64)] = True
+    return np.packbits(filled).tobytes() + np.packbits(parity.astype(bool)).tobytes()
+
+
+def folded(parities: list[np.ndarray]) -> np.ndarray:
+    """Parity bitmaps as one matrix, wide ones folded to the narrowest."""
+    width = min(map(len, parities))
+    return np.stack([p if len(p) == width else np.bitwise_xor.reduce(p.reshape(-1, width), axis=0) for p in parities])
+
+
 def _shingle_counts(docs: DataFrame, shingle_words: int) -> np.ndarray:
     """In how many documents the shingles of each of ``COUNTERS`` buckets occur."""
 
@@ -103,9 +123,7 @@ def _profiles(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFram
                 listed = size - -(-min_percent * size // 100) + 1
                 order = np.lexsort((shingles, rarity[shingles >> np.uint64(46)]))[:listed]
                 rare[row] = signed(shingles[order])
-                flags = np.zeros(BITS, dtype=np.uint8)
-                flags[(shingles & np.uint64(BITS - 1)).astype(np.int64)] = 1
-                bits[row] = np.packbits(flags).tobytes()
+                bits[row] = bitmaps(shingles)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").cast(pa.int64()), "size": pa.array(sizes),
                 "low": pa.array(signed(low)), "high": pa.array(signed(high)),
@@ -118,9 +136,11 @@ def _profiles(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFram
 class SignatureTree:
     """Members ordered by set size; nodes hold OR-ed bitmaps and size ranges."""
 
-    def __init__(self, sizes: np.ndarray, bits: np.ndarray):
-        self.order = np.lexsort((bits[:, 0], sizes))
-        self.sizes, self.bits = sizes[self.order], bits[self.order]
+    def __init__(self, sizes: np.ndarray, maps: list[np.ndarray]):
+        first = np.stack([m[:BITS // 64] for m in maps])
+        self.order = np.lexsort((first[:, 0], sizes))
+        self.sizes, self.bits = sizes[self.order], first[self.order]
+        self.parity = [maps[k][BITS // 64:] for k in self.order]
         self.counts = np.bitwise_count(self.bits).sum(axis=1, dtype=np.int64)
         cuts = np.arange(0, len(sizes), LEAF)
         level = (np.bitwise_or.reduceat(self.bits, cuts), np.minimum.reduceat(self.sizes, cuts),
@@ -158,14 +178,37 @@ class SignatureTree:
             stack.extend((level - 1, a, b) for a, b in sorted(pairs, key=lambda p: p[0] - p[1]))
 
 
-def overlap_sizes(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-    """Exact intersection sizes of one sorted set with several."""
-    flat = np.concatenate(others)
-    spot = np.minimum(np.searchsorted(one, flat), len(one) - 1)
-    return np.add.reduceat((one[spot] == flat).astype(np.int64), np.cumsum([0, *map(len, others[:-1])]))
-
-
-def connect(sizes: np.ndarray, bits: np.ndarray, percent: int, side: np.ndarray | None = None,
+class SetMatrix:
+    """Exact intersection sizes between blocks of sets, as matrix products."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.cuts = np.cumsum([0, *map(len, sets)])
+        _, self.tokens, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.shared = times[self.tokens] > 1        # a token of one set only is in no intersection
+        self.column = np.full(len(times), -1, dtype=np.int64)
+
+    def _entries(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        spans = [np.arange(self.cuts[m], self.cuts[m + 1]) for m in members]
+        rows = np.repeat(np.arange(len(members)), [len(s) for s in spans])
+        spots = np.concatenate(spans)
+        keep = self.shared[spots]
+        return rows[keep], self.tokens[spots[keep]]
+
+    def intersections(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        rows, tokens = self._entries(left)
+        present = np.unique(tokens)
+        self.column[present] = np.arange(len(present))
+        one = np.zeros((len(left), len(present)), dtype=np.float32)
+        one[rows, self.column[tokens]] = 1
+        rows, tokens = self._entries(right)
+        spots = self.column[tokens]
+        two = np.zeros((len(right), len(present)), dtype=np.float32)
+        two[rows[spots >= 0], spots[spots >= 0]] = 1
+        self.column[present] = -1
+        return (one @ two.T).astype(np.int64)
+
+
+def connect(sizes: np.ndarray, maps: list[np.ndarray], percent: int, side: np.ndarray | None = None,
             sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
     """Links that connect the members as far as their similarity allows.
 
@@ -173,31 +216,32 @@ def connect(sizes: np.ndarray, bits: np.ndarray, percent: int, side: np.ndarray
     decided exactly. Members already connected are not compared again. With
     ``side`` only members of different sides are compared.
     """
-    tree = SignatureTree(sizes, bits)
+    tree = SignatureTree(sizes, maps)
     order = tree.order
     label = np.arange(len(sizes))
     flank = None if side is None else side[order]
+    exact = None if sets is None else SetMatrix(sets)
     found = []
     for i, j in tree.leaf_pairs(percent):
         rows, cols = slice(i * LEAF, (i + 1) * LEAF), slice(j * LEAF, (j + 1) * LEAF)
         own = label[rows]
         if own.min() == own.max() == label[cols].min() == label[cols].max():
             continue
-        a, b = tree.bits[rows], tree.bits[cols]
-        shared = np.bitwise_count(a[:, None, :] & b[None, :, :]).sum(axis=2, dtype=np.int64)
-        most = np.minimum((tree.sizes[rows] - tree.counts[rows])[:, None] + shared,
-                          (tree.sizes[cols] - tree.counts[cols])[None, :] + shared)
-        may = (100 + percent) * most >= percent * (tree.sizes[rows][:, None] + tree.sizes[cols][None, :])
+        both = tree.sizes[rows][:, None] + tree.sizes[cols][None, :]
+        parity = folded(tree.parity[rows] + tree.parity[cols])
+        one, two = parity[:len(own)], parity[len(own):]
+        differ = np.bitwise_count(one[:, None, :] ^ two[None, :, :]).sum(axis=2, dtype=np.int64)
+        differ = np.maximum(differ, np.abs(tree.sizes[rows][:, None] - tree.sizes[cols][None, :]))
+        link = (100 + percent) * (both - differ) >= 2 * percent * both
         if flank is not None:
-            may &= flank[rows][:, None] != flank[cols][None, :]
-        for x in np.flatnonzero(may.any(axis=1)).tolist():
+            link &= flank[rows][:, None] != flank[cols][None, :]
+        link &= own[:, None] != label[cols][None, :]
+        if exact is not None and link.any():
+            overlap = exact.intersections(order[rows], order[cols])
+            link &= (100 + percent) * overlap >= percent * both
+        for x in np.flatnonzero(link.any(axis=1)).tolist():
             p = i * LEAF + x
-            near = np.flatnonzero(may[x] & (label[cols] != label[p])) + j * LEAF
-            if sets is not None and len(near):
-                one = sets[order[p]]
-                same = overlap_sizes(one, [sets[order[q]] for q in near])
-                near = near[(100 + percent) * same >= percent * (len(one) + tree.sizes[near])]
-            for q in near.tolist():
+            for q in (np.flatnonzero(link[x] & (label[cols] != label[p])) + j * LEAF).tolist():
                 if label[p] != label[q]:
                     label[label == label[q]] = label[p]
                     found.append((int(order[p]), int(order[q])))
@@ -208,8 +252,8 @@ def _pairs_batch(a: list[int], b: list[int]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _bitmaps(column: np.ndarray) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype=np.uint64).reshape(len(column), BITS // 64)
+def _bitmaps(column: np.ndarray) -> list[np.ndarray]:
+    return [np.frombuffer(value, dtype=np.uint64) for value in column]
 
 
 def _possible_links(classes: DataFrame, min_percent: int) -> DataFrame:
@@ -255,11 +299,9 @@ def _decided_links(docs: DataFrame, families: DataFrame, shingle_words: int, min
         for batch in batches:
             rows, values, bits = [], [], []
             for row, shingles in document_sets(batch, shingle_words):
-                flags = np.zeros(BITS, dtype=np.uint8)
-                flags[(shingles & np.uint64(BITS - 1)).astype(np.int64)] = 1
                 rows.append(row)
                 values.append(shingles.tobytes())
-                bits.append(np.packbits(flags).tobytes())
+                bits.append(bitmaps(shingles))
             kept = batch.select(["doc_id", "root", "members"]).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(values, pa.binary()), pa.array(bits, pa.binary())],
                                              ["doc_id", "root", "members", "shingles", "bits"])
@@ -272,7 +314,7 @@ def _decided_links(docs: DataFrame, families: DataFrame, shingle_words: int, min
             yield _pairs_batch([int(ids[p]) for p, _ in found], [int(ids[q]) for _, q in found])
 
     rows = texts.mapInArrow(sets, "doc_id bigint, root bigint, members bigint, shingles binary, bits binary")
-    rows = in_blocks(rows, "doc_id", "members", 2048)
+    rows = in_blocks(rows, "doc_id", "members")
     return (rows.select(*keys, "side", "doc_id", "shingles", "bits").repartition(*keys)
             .sortWithinPartitions(*keys, "doc_id").mapInArrow(walk, "a bigint, b bigint"))
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import ship_with_tasks
 from cartwheel.llm.links import saved
-from cartwheel.llm.words import mix, signed, split_words, text_slices, window_hashes
+from cartwheel.llm.words import distinct, mix, signed, split_words, text_slices, window_hashes
 
 ship_with_tasks(__name__)
 
@@ -65,8 +65,8 @@ def _profiles(texts: DataFrame, base: int) -> DataFrame:
                 order = np.arange(1, len(hashes) + 1, dtype=np.uint64)
                 low[row] = mix(hashes + order).sum(dtype=np.uint64)
                 high[row] = mix(hashes ^ mix(order)).sum(dtype=np.uint64)
-                chosen = np.unique(smallest_halves(hashes, base))
-                halves[row] = signed(np.unique(window_hashes(hashes, half)[chosen])) if len(chosen) else None
+                chosen = distinct(smallest_halves(hashes, base))
+                halves[row] = signed(distinct(window_hashes(hashes, half)[chosen])) if len(chosen) else None
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(counts), pa.array(signed(low)),
                  pa.array(signed(high)), pa.array(halves, pa.list_(pa.int64()))],

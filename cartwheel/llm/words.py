@@ -20,7 +20,7 @@ from cartwheel.functions import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 17
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _BASE = 0x9E3779B97F4A7C15 | 5
@@ -125,6 +125,23 @@ def split_words(part: Slice, lower: bool = False) -> Words:
     return Words(hashes, starts, ends, np.searchsorted(starts, part.bounds))
 
 
+def flags(chars: bytes) -> np.ndarray:
+    """Flag per byte value: is it one of ``chars``?"""
+    table = np.zeros(256, dtype=bool)
+    table[list(chars)] = True
+    return table
+
+
+def without_punctuation(part: Slice) -> tuple[Slice, np.ndarray]:
+    """The slice without ASCII signs, and where each remaining byte came from."""
+    keep = flags(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789 \t\n\x0b\x0c\r")
+    keep[128:] = True
+    keep = keep[part.data]
+    origin = np.flatnonzero(keep)
+    bounds = np.concatenate([[0], np.cumsum(keep)])[part.bounds]
+    return Slice(part.first, part.data[origin], bounds, part.present), origin
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every ``size`` consecutive words (empty when there are fewer).
 
@@ -140,6 +157,14 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted values, each once (``np.unique`` costs more on short arrays)."""
+    values = np.sort(values)
+    keep = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=keep[1:])
+    return values[keep]
+
+
 def signed(values: np.ndarray) -> np.ndarray:
     """The same 64 bits as Spark's signed long."""
     return values.view(np.int64)
