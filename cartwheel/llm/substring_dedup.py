@@ -5,10 +5,10 @@ would move more bytes than the corpus holds, so windows grow level by level:
 a window can only repeat if every shorter one inside it repeats, so only
 windows repeated at one length are extended to (about) twice that length.
 
-* First level, half the base length: of every base window only its smallest
-  half-length window is looked up. The choice depends on the words alone, so
+* First level, less than half the base length: of every base window only its
+  smallest seed window is looked up. The choice depends on the words alone, so
   two documents with a common passage choose the same ones.
-* Base level: only windows around a repeated half are hashed and looked up.
+* Base level: only windows around a repeated seed are hashed and looked up.
 * Longer passages: a window of twice the length is two adjacent repeated
   windows, so further levels join the repeated windows with themselves and
   never read text again. They end when the wanted length is reached or no
@@ -21,6 +21,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,49 +32,70 @@ from cartwheel.llm.words import distinct, mix, signed, split_words, text_slices,
 ship_with_tasks(__name__)
 
 BASE_WORDS = 13
+SEED_WORDS = 5
 
 
-def smallest_halves(hashes: np.ndarray, base: int) -> np.ndarray:
-    """For each base window, the position of its smallest half-length window."""
-    half = -(-base // 2)
-    codes = window_hashes(hashes, half)
-    span = base - half + 1
-    if len(codes) < span:
-        return np.zeros(0, dtype=np.int64)
-    view = np.lib.stride_tricks.sliding_window_view(codes, span)
-    return view.argmin(axis=1) + np.arange(len(view))
+def smallest_seeds(hashes: np.ndarray, base: int) -> np.ndarray:
+    """For each window of ``base`` words the smallest code of the seed windows in it."""
+    size = min(SEED_WORDS, -(-base // 2))
+    codes, span, reach = window_hashes(hashes, size), base - size + 1, 1
+    while reach < span:                 # minimum of ``reach`` neighbours, doubling it
+        step = min(reach, span - reach)
+        if len(codes) <= step:
+            return codes[:0]
+        codes = np.minimum(codes[:-step], codes[step:])
+        reach += step
+    return codes
 
 
-def _document_words(batch: pa.RecordBatch):
+def _document_windows(batch: pa.RecordBatch, base: int):
+    """Yield (row, words, codes of base windows, their smallest seeds) per text."""
     for part in text_slices(batch.column("text")):
         words = split_words(part)
+        codes, seeds = window_hashes(words.hashes, base), smallest_seeds(words.hashes, base)
         first = words.first.tolist()
         for i in range(part.rows):
-            yield part.first + i, words.hashes[first[i]:first[i + 1]]
+            lo, hi = first[i], first[i + 1]
+            last = max(lo, hi - base + 1)
+            yield part.first + i, words.hashes[lo:hi], codes[lo:last], seeds[lo:last]
 
 
-def _profiles(texts: DataFrame, base: int) -> DataFrame:
-    """Per row: word count, a 128-bit print of the word sequence, chosen half windows."""
-    half = -(-base // 2)
+def _prints(texts: DataFrame, base: int) -> DataFrame:
+    """Per row the word count and a 128-bit print of the word sequence."""
 
-    def profile(batches):
+    def describe(batches):
         for batch in batches:
             n = batch.num_rows
-            counts, low, high, halves = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64), [None] * n
-            for row, hashes in _document_words(batch):
+            counts, low, high = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64)
+            for row, hashes, _, _ in _document_windows(batch, base):
                 counts[row] = len(hashes)
                 order = np.arange(1, len(hashes) + 1, dtype=np.uint64)
                 low[row] = mix(hashes + order).sum(dtype=np.uint64)
                 high[row] = mix(hashes ^ mix(order)).sum(dtype=np.uint64)
-                chosen = distinct(smallest_halves(hashes, base))
-                halves[row] = signed(distinct(window_hashes(hashes, half)[chosen])) if len(chosen) else None
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(counts), pa.array(signed(low)),
-                 pa.array(signed(high)), pa.array(halves, pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "n_words", "low", "high", "halves"])
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(counts), pa.array(signed(low)), pa.array(signed(high))],
+                ["doc_id", "text_key", "n_words", "low", "high"])
 
-    return saved(texts.mapInArrow(profile, "doc_id bigint, text_key bigint, n_words bigint, low bigint, high bigint, "
-                                           "halves array<bigint>"))
+    return saved(texts.mapInArrow(describe, "doc_id bigint, text_key bigint, n_words bigint, low bigint, high bigint"))
+
+
+def _seeds(texts: DataFrame, base: int) -> DataFrame:
+    """The chosen seed windows of every text, each once: ``doc_id``, ``text_key``, ``code``."""
+
+    def choose(batches):
+        for batch in batches:
+            ids, keys = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("text_key").to_numpy()
+            rows, codes = [], []
+            for row, _, _, seeds in _document_windows(batch, base):
+                if len(seeds):
+                    codes.append(distinct(seeds))
+                    rows.append(np.full(len(codes[-1]), row))
+            rows = np.concatenate(rows) if rows else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[rows].astype(np.int64)), pa.array(keys[rows]),
+                 pa.array(signed(np.concatenate(codes)) if codes else np.zeros(0, np.int64))], ["doc_id", "text_key", "code"])
+
+    return texts.where("doc_id IS NOT NULL").mapInArrow(choose, "doc_id bigint, text_key bigint, code bigint")
 
 
 def _repeated(windows: DataFrame) -> DataFrame:
@@ -86,29 +108,34 @@ def _repeated(windows: DataFrame) -> DataFrame:
 def repeated_windows(texts: DataFrame, originals: DataFrame, window_words: int) -> DataFrame:
     """Windows that also start in a document with a smaller id: ``doc_id``, ``text_key``, ``place``.
 
-    ``originals`` holds the profiles to compare; ``place`` counts words from 0.
+    Only the texts named in ``originals`` are compared; ``place`` counts words from 0.
     """
     base = min(window_words, BASE_WORDS)
-    half = -(-base // 2)
-    listed = originals.select("doc_id", "text_key", F.explode("halves").alias("code"))
-    alive = _repeated(listed).groupBy("doc_id", "text_key").agg(F.collect_list("code").alias("alive"))
+    seeds = _seeds(texts, base)
+    # Copies of one text alone don't make its windows worth extending.
+    several = (seeds.groupBy("code").agg(F.min("text_key").alias("one"), F.max("text_key").alias("other"))
+               .where("one <> other").select("code"))
+    alive = (seeds.join(several, "code").groupBy("doc_id", "text_key").agg(F.collect_list("code").alias("alive"))
+             .join(originals, ["doc_id", "text_key"], "left_semi"))
 
     def extend(batches):
         for batch in batches:
             ids, keys = batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist()
             alive_codes = batch.column("alive")
-            for row, hashes in _document_words(batch):
-                codes = signed(window_hashes(hashes, half)[smallest_halves(hashes, base)])
-                places = np.flatnonzero(np.isin(codes, alive_codes[row].values.to_numpy()))
+            batch = batch.set_column(batch.schema.get_field_index("text"), "text", pc.if_else(
+                alive_codes.is_valid(), batch.column("text"), pa.scalar(None, batch.column("text").type)))
+            for row, _, codes, seeds in _document_windows(batch, base):
+                places = np.flatnonzero(np.isin(signed(seeds), alive_codes[row].values.to_numpy())) if len(seeds) else ()
                 if len(places):
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": pa.array(np.full(len(places), ids[row], dtype=np.int64)),
                         "text_key": pa.array(np.full(len(places), keys[row], dtype=np.int64)),
                         "place": pa.array(places.astype(np.int32)),
-                        "code": pa.array(signed(window_hashes(hashes, base)[places]))})
+                        "code": pa.array(signed(codes[places]))})
 
-    found = _repeated(saved(texts.join(alive, ["doc_id", "text_key"])
-                            .mapInArrow(extend, "doc_id bigint, text_key bigint, place int, code bigint")))
+    # A left join, like the final one: both then use the same shuffled copy of the texts.
+    found = _repeated(texts.join(alive, ["doc_id", "text_key"], "left").select("doc_id", "text_key", "text", "alive")
+                      .mapInArrow(extend, "doc_id bigint, text_key bigint, place int, code bigint"))
     length = base
     while length < window_words:
         found = saved(found.select("doc_id", "text_key", "place", "code"))
@@ -137,13 +164,13 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
     empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    profiles = _profiles(texts, min(window_words, BASE_WORDS))
+    profiles = _prints(texts, min(window_words, BASE_WORDS))
     known = profiles.where(f"doc_id IS NOT NULL AND n_words >= {window_words}")
     words = ["n_words", "low", "high"]
     first = known.groupBy(*words).agg(F.min("doc_id").alias("first_id"))
     known = known.join(first, words)
     copies = known.where("doc_id > first_id").select("doc_id", "text_key", F.lit(True).alias("copied")).distinct()
-    originals = known.where("doc_id = first_id").dropDuplicates(["doc_id", "text_key"])
+    originals = known.where("doc_id = first_id").select("doc_id", "text_key")
     places = (repeated_windows(texts, originals, window_words).groupBy("doc_id", "text_key")
               .agg(F.collect_set("place").alias("places")))
     cuts = places.withColumn("copied", F.lit(False)).unionByName(copies, allowMissingColumns=True)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cartwheel.functions import ship_with_tasks
 
@@ -81,12 +82,14 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
     n = len(texts)
     if n == 0:
         return
+    present = np.asarray(texts.is_valid())
+    if texts.null_count:
+        texts = pc.fill_null(texts, "")     # a null may still cover bytes
     wide = pa.types.is_large_string(texts.type)
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, dtype=np.int64 if wide else np.int32)[texts.offset:texts.offset + n + 1]
     bounds = bounds.astype(np.int64)
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
-    present = np.asarray(texts.is_valid())
     start = 0
     while start < n:
         end = int(np.searchsorted(bounds, bounds[start] + limit, side="right")) - 1
