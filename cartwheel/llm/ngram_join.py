@@ -181,6 +181,8 @@ class SignatureTree:
 class SetMatrix:
     """Exact intersection sizes between blocks of sets, as matrix products."""
 
+    COLUMNS = 1 << 14
+
     def __init__(self, sets: list[np.ndarray]):
         self.cuts = np.cumsum([0, *map(len, sets)])
         _, self.tokens, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -198,14 +200,20 @@ class SetMatrix:
         rows, tokens = self._entries(left)
         present = np.unique(tokens)
         self.column[present] = np.arange(len(present))
-        one = np.zeros((len(left), len(present)), dtype=np.float32)
-        one[rows, self.column[tokens]] = 1
-        rows, tokens = self._entries(right)
-        spots = self.column[tokens]
-        two = np.zeros((len(right), len(present)), dtype=np.float32)
-        two[rows[spots >= 0], spots[spots >= 0]] = 1
+        own = self.column[tokens]
+        others, tokens = self._entries(right)
+        other = self.column[tokens]
         self.column[present] = -1
-        return (one @ two.T).astype(np.int64)
+        overlap = np.zeros((len(left), len(right)), dtype=np.int64)
+        for lo in range(0, len(present), self.COLUMNS):     # sets can be very large
+            product = []
+            for members, where, columns in ((len(left), rows, own), (len(right), others, other)):
+                inside = (columns >= lo) & (columns < lo + self.COLUMNS)
+                block = np.zeros((members, min(self.COLUMNS, len(present) - lo)), dtype=np.float32)
+                block[where[inside], columns[inside] - lo] = 1
+                product.append(block)
+            overlap += (product[0] @ product[1].T).astype(np.int64)
+        return overlap
 
 
 def connect(sizes: np.ndarray, maps: list[np.ndarray], percent: int, side: np.ndarray | None = None,
@@ -333,10 +341,11 @@ def ngram_components(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     """
     profiles = _profiles(docs, shingle_words, min_percent)
     valid = profiles.where("size > 0 AND doc_id IS NOT NULL")
-    smallest = valid.groupBy("size", "low", "high").agg(F.min("doc_id").alias("first_id"))
-    copies = valid.select("doc_id", "size", "low", "high").join(smallest, ["size", "low", "high"])
-    classes = saved(valid.join(smallest.withColumnRenamed("first_id", "doc_id"), ["size", "low", "high", "doc_id"])
-                    .select("doc_id", "size", "rare", "bits").dropDuplicates(["doc_id", "size"]))
+    prints = ["size", "low", "high"]
+    smallest = valid.groupBy(*prints).agg(F.min("doc_id").alias("first_id"))
+    copies = valid.select("doc_id", "size", "low", "high").join(smallest, prints)
+    classes = saved(valid.groupBy(*prints).agg(F.min(F.struct("doc_id", "rare", "bits")).alias("first"))
+                    .select("first.doc_id", "size", "first.rare", "first.bits"))
     families = components(_possible_links(classes, min_percent))
     links = _decided_links(docs, families, shingle_words, min_percent)
     roots = components(links.union(copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))))
