@@ -48,9 +48,10 @@ _DEC = r"(?:-?[1-9][0-9]{0,8}\.[0-9]{0,5}[1-9]|-?0\.[1-9][0-9]{0,5})"
 
 
 def _shape(key: str, scalar: str) -> str:
+    # Repeats are possessive: backtracking into them would use stack space per item.
     pair = key + _SP + ":" + _SP + scalar
-    obj = r"\{" + _SP + "(?:" + pair + "(?:" + _SP + "," + _SP + pair + ")*)?" + _SP + r"\}"
-    lst = r"\[" + _SP + "(?:" + obj + "(?:" + _SP + "," + _SP + obj + ")*)?" + _SP + r"\]"
+    obj = r"\{" + _SP + "(?:" + pair + "(?:" + _SP + "," + _SP + pair + ")*+)?" + _SP + r"\}"
+    lst = r"\[" + _SP + "(?:" + obj + "(?:" + _SP + "," + _SP + obj + ")*+)?" + _SP + r"\]"
     return "(?:" + obj + "|" + lst + ")"
 
 
@@ -103,8 +104,10 @@ def canonical_text(text):
         except Exception:
             return None
     try:
-        return json.dumps(_jsonable(value), sort_keys=True, separators=(",", ":"),
-                          ensure_ascii=False, allow_nan=False)
+        out = json.dumps(_jsonable(value), sort_keys=True, separators=(",", ":"),
+                         ensure_ascii=False, allow_nan=False)
+        out.encode("utf-8")     # half of a surrogate pair can't be stored
+        return out
     except Exception:
         return None
 

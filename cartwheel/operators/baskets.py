@@ -49,7 +49,7 @@ def _try_cast(text: Column, sql_type: str) -> Column:
 def element_ok(m: Column) -> Column:
     """An element the line-item view accepts: integer product and quantity."""
     pid, qty = _field(m, "product_id"), _field(m, "quantity")
-    return ((pid.isNull() | (pid.rlike(INT_TEXT) & _try_cast(pid, "bigint").isNotNull())) &
+    return (m.isNotNull() & (pid.isNull() | (pid.rlike(INT_TEXT) & _try_cast(pid, "bigint").isNotNull())) &
             (qty.isNull() | (qty.rlike(INT_TEXT) & _try_cast(qty, "int").isNotNull())))
 
 

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.common import in_period
-
 
 def lower_ids(df: DataFrame, *cols: str) -> DataFrame:
     """Lower-case identifier columns in place (UUIDs compare case-blind)."""
@@ -34,31 +32,3 @@ def dedupe_exact(df: DataFrame, key: str) -> DataFrame:
                .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi")))
     return (grouped.where(F.col("_lo").eqNullSafe(F.col("_hi")))
             .select(*[F.col(key) if c == key else F.col(f"_lo.{c}").alias(c) for c in df.columns]))
-
-
-def clean_bookings(raw: DataFrame) -> DataFrame:
-    """Bookings with lower-case ids, exact copies once, conflicting ids dropped."""
-    return dedupe_exact(lower_ids(raw, "booking_id", "session_id"), "booking_id")
-
-
-def clean_clicks(raw: DataFrame) -> DataFrame:
-    """Clicks with lower-case ids, exact copies once, conflicting ids dropped."""
-    return dedupe_exact(lower_ids(raw, "event_id", "session_id"), "event_id")
-
-
-def filter_period(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose timestamp lies in June to December 2022; null times drop."""
-    return df.where(in_period(F.col(col)))
-
-
-def fill_defaults(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Replace nulls in the named columns with fixed texts."""
-    return df.fillna(mapping)
-
-
-def swap_columns(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Exchange the positions of two columns."""
-    cols = list(df.columns)
-    i, j = cols.index(a), cols.index(b)
-    cols[i], cols[j] = cols[j], cols[i]
-    return df.select(*cols)

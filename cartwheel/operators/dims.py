@@ -10,10 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The product catalog is a fixed-size export (tens of thousands of rows at any
-# data volume); it is broadcast only while its row count stays under this.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def unambiguous(df: DataFrame, key: str, cols: list[str], compare: list[str] | None = None,
                 transform: dict | None = None) -> DataFrame:
@@ -39,24 +35,10 @@ def unambiguous(df: DataFrame, key: str, cols: list[str], compare: list[str] | N
     return agg.select(*out)
 
 
-def bounded_broadcast(dim: DataFrame, source: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``dim`` when its ``source`` has at most ``max_rows`` rows.
-
-    The row count of the raw source bounds the derived dimension; for a
-    Parquet scan it comes from file footers, so the check is cheap. Above the
-    bound the join is left to the planner and AQE (sort-merge or a runtime
-    broadcast decided from shuffle statistics).
-    """
-    if source.count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def product_attributes(catalog: DataFrame) -> DataFrame:
     """Catalog attributes per product id; null when the id's rows disagree."""
     cols = ["productDisplayName", "masterCategory", "subCategory", "articleType"]
-    dim = unambiguous(catalog, "id", cols)
-    return bounded_broadcast(dim, catalog)
+    return unambiguous(catalog, "id", cols)
 
 
 def customer_attributes(customers: DataFrame, cols: list[str], compare: list[str] | None = None,

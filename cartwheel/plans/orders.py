@@ -458,3 +458,42 @@ def shipment_distance_from_home(spark: SparkSession, root: str) -> DataFrame:
 
 def on_date_range(df: DataFrame, col: str, first=None, last=None) -> DataFrame:
     return df.where(on_dates(F.col(col), first, last))
+
+
+# -- revenue over time -----------------------------------------------------------------
+
+def rolling_7day_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue of successful orders with its trailing seven-day sum and mean.
+
+    One row per date from the first to the last such order; dates without one
+    count 0. The window runs over daily sums, never over orders.
+    """
+    orders = inputs.bookings(spark, root).where("payment_status = 'Success' AND created_at IS NOT NULL")
+    daily = (orders.groupBy(F.to_date("created_at").alias("sales_date"))
+             .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("total_amount"), F.lit(0)).alias("revenue")))
+    dates = (daily.agg(F.min("sales_date").alias("a"), F.max("sales_date").alias("b")).where("a IS NOT NULL")
+             .select(F.explode(F.sequence("a", "b")).alias("sales_date")))
+    week = Window.partitionBy().orderBy("sales_date").rowsBetween(-6, 0)
+    filled = dates.join(daily, "sales_date", "left").fillna(0, ["orders", "revenue"])
+    total = filled.withColumn("week", F.sum("revenue").over(week))
+    return total.select("sales_date", "orders", money(F.col("revenue")).alias("revenue"), money(F.col("week")).alias("revenue_7d"),
+                        mean_half_up(F.col("week"), F.lit(7), 2).alias("avg_7d"))
+
+
+def sales_rollup_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Successful orders, their customers and revenue per day, ISO week, month and in all.
+
+    Customers are counted once within each period, so counts of days don't add
+    up to those of weeks or months.
+    """
+    orders = inputs.bookings(spark, root).where("payment_status = 'Success' AND created_at IS NOT NULL")
+    per_buyer = (orders.groupBy(F.to_date("created_at").alias("day"), "customer_id")
+                 .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue")))
+    periods = F.array(*[F.struct(F.lit(level).alias("level"), start.cast("date").alias("period_start")) for level, start in (
+        ("day", F.col("day")), ("week", F.date_trunc("week", "day")), ("month", F.date_trunc("month", "day")), ("all", F.lit(None)))])
+    per_period = (per_buyer.select(F.explode(periods).alias("p"), "customer_id", "orders", "revenue")
+                  .groupBy("p.level", "p.period_start", "customer_id")
+                  .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")))
+    return (per_period.groupBy("level", "period_start")
+            .agg(F.sum("orders").alias("orders"), F.count("customer_id").alias("customers"),
+                 money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue")))

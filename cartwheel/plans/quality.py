@@ -22,9 +22,9 @@ class CheckFailed(RuntimeError):
     """A data-quality check found rows it does not allow."""
 
 
-def require_empty(report: DataFrame, what: str, limit: int = 20) -> None:
-    """Raise :class:`CheckFailed` listing up to ``limit`` findings of ``report``."""
-    found = report.limit(limit).collect()
+def require_empty(report: DataFrame, what: str) -> None:
+    """Raise :class:`CheckFailed` listing every finding of ``report`` (a short summary)."""
+    found = report.collect()
     if found:
         detail = "; ".join(", ".join(f"{k}={v}" for k, v in r.asDict().items()) for r in found)
         raise CheckFailed(f"{what}: {detail}")

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WAREHOUSE_CONF = "cartwheel.warehouse.dir"
+WAREHOUSE_CONF = "spark.cartwheel.warehouse.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "cartwheel",
@@ -49,7 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def warehouse_root(spark: SparkSession, root: str | None = None) -> str:
     """Where raw and mart tables live.
 
-    An explicit ``root`` wins, then the ``cartwheel.warehouse.dir`` setting,
+    An explicit ``root`` wins, then the ``spark.cartwheel.warehouse.dir`` setting,
     then a ``cartwheel`` folder under ``spark.sql.warehouse.dir``.
     """
     if root:

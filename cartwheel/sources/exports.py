@@ -28,25 +28,29 @@ def read_export(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(export_path(root, name))
 
 
+# Given to the CSV reader as its null text, so that only missing cells are null.
+NO_CELL_TEXT = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType,
-             null_values: tuple[str, ...] = ("",)) -> DataFrame:
+             null_values: tuple[str, ...] = ()) -> DataFrame:
     """Read a headered CSV whose cells may hold quoted JSON.
 
     Quotes inside cells are escaped by doubling, as spreadsheet tools and
     pandas write them, so the escape character is the quote itself. Columns
-    resolve by header name, not position; ``null_values`` lists the cell
-    texts read as null (only the first is passed to the reader, the rest are
-    mapped afterwards).
+    resolve by header name, not position; an empty cell is null, a
+    quoted empty one is empty text. ``null_values`` lists further texts that
+    mean null in text columns.
     """
     from pyspark.sql import functions as F
 
     df = (spark.read.schema(schema)
           .option("header", True).option("escape", '"').option("quote", '"')
           .option("multiLine", True).option("enforceSchema", False)
-          .option("nullValue", null_values[0] if null_values else None)
+          .option("nullValue", NO_CELL_TEXT)
           .option("mode", "FAILFAST")
           .csv(path))
-    extra = [v for v in null_values[1:]]
+    extra = [v for v in null_values if v]
     if extra:
         string_cols = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
         df = df.select(*[
@@ -64,6 +68,7 @@ def write_csv(df: DataFrame, path: str) -> str:
     """
     (df.write.mode("overwrite")
      .option("header", True).option("escape", '"').option("quote", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", '""').option("nullValue", "")
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .csv(path))

@@ -25,7 +25,7 @@ def spark():
     session = build_session("local[4]", "cartwheel-tests", 4, {
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": f"{scratch}/spark-warehouse",
-        "cartwheel.warehouse.dir": f"{scratch}/warehouse",
+        "spark.cartwheel.warehouse.dir": f"{scratch}/warehouse",
     })
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
