@@ -75,7 +75,9 @@ def _thresholds(places: DataFrame, targets: DataFrame) -> DataFrame:
                 .withColumn("need", F.col("need") - F.coalesce("border.below", "all", F.lit(0)))
                 .select("source", "source_size", "target", "copies", "need", "limit"))
         plan = saved(plan)
-    return plan.drop("need")
+    # Where whole copies meet the target, texts without words aren't taken once more either.
+    partly = F.col("target") > F.col("copies") * F.col("source_size")
+    return plan.drop("need").withColumn("limit", F.when(partly, F.col("limit")).otherwise(0))
 
 
 def mix_sources(docs: DataFrame, weights: list[float], budget: float = 1.5, most_repeats: float = 2.0) -> DataFrame:
