@@ -178,42 +178,28 @@ class SignatureTree:
             stack.extend((level - 1, a, b) for a, b in sorted(pairs, key=lambda p: p[0] - p[1]))
 
 
-class SetMatrix:
-    """Exact intersection sizes between blocks of sets, as matrix products."""
-
-    COLUMNS = 1 << 14
-
-    def __init__(self, sets: list[np.ndarray]):
-        self.cuts = np.cumsum([0, *map(len, sets)])
-        _, self.tokens, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        self.shared = times[self.tokens] > 1        # a token of one set only is in no intersection
-        self.column = np.full(len(times), -1, dtype=np.int64)
-
-    def _entries(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        spans = [np.arange(self.cuts[m], self.cuts[m + 1]) for m in members]
-        rows = np.repeat(np.arange(len(members)), [len(s) for s in spans])
-        spots = np.concatenate(spans)
-        keep = self.shared[spots]
-        return rows[keep], self.tokens[spots[keep]]
-
-    def intersections(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        rows, tokens = self._entries(left)
-        present = np.unique(tokens)
-        self.column[present] = np.arange(len(present))
-        own = self.column[tokens]
-        others, tokens = self._entries(right)
-        other = self.column[tokens]
-        self.column[present] = -1
-        overlap = np.zeros((len(left), len(right)), dtype=np.int64)
-        for lo in range(0, len(present), self.COLUMNS):     # sets can be very large
-            product = []
-            for members, where, columns in ((len(left), rows, own), (len(right), others, other)):
-                inside = (columns >= lo) & (columns < lo + self.COLUMNS)
-                block = np.zeros((members, min(self.COLUMNS, len(present) - lo)), dtype=np.float32)
-                block[where[inside], columns[inside] - lo] = 1
-                product.append(block)
-            overlap += (product[0] @ product[1].T).astype(np.int64)
-        return overlap
+def intersections(left: list[np.ndarray], right: list[np.ndarray], columns: int = 1 << 14) -> np.ndarray:
+    """Exact intersection sizes of every left set with every right set.
+
+    Both sides become 0/1 matrices over the tokens of the left one, some
+    columns at a time, so memory doesn't depend on the size of the sets' union.
+    """
+    one, two = np.concatenate(left), np.concatenate(right)
+    present = distinct(one)
+    own, other = np.searchsorted(present, one), np.minimum(np.searchsorted(present, two), len(present) - 1)
+    other[present[other] != two] = -1
+    sides = [(np.repeat(np.arange(len(sets)), list(map(len, sets))), spots, len(sets))
+             for sets, spots in ((left, own), (right, other))]
+    overlap = np.zeros((len(left), len(right)), dtype=np.int64)
+    for lo in range(0, len(present), columns):
+        product = []
+        for rows, spots, members in sides:
+            inside = (spots >= lo) & (spots < lo + columns)
+            block = np.zeros((members, min(columns, len(present) - lo)), dtype=np.float32)
+            block[rows[inside], spots[inside] - lo] = 1
+            product.append(block)
+        overlap += (product[0] @ product[1].T).astype(np.int64)
+    return overlap
 
 
 def connect(sizes: np.ndarray, maps: list[np.ndarray], percent: int, side: np.ndarray | None = None,
@@ -228,7 +214,6 @@ def connect(sizes: np.ndarray, maps: list[np.ndarray], percent: int, side: np.nd
     order = tree.order
     label = np.arange(len(sizes))
     flank = None if side is None else side[order]
-    exact = None if sets is None else SetMatrix(sets)
     found = []
     for i, j in tree.leaf_pairs(percent):
         rows, cols = slice(i * LEAF, (i + 1) * LEAF), slice(j * LEAF, (j + 1) * LEAF)
@@ -244,8 +229,8 @@ def connect(sizes: np.ndarray, maps: list[np.ndarray], percent: int, side: np.nd
         if flank is not None:
             link &= flank[rows][:, None] != flank[cols][None, :]
         link &= own[:, None] != label[cols][None, :]
-        if exact is not None and link.any():
-            overlap = exact.intersections(order[rows], order[cols])
+        if sets is not None and link.any():
+            overlap = intersections([sets[k] for k in order[rows]], [sets[k] for k in order[cols]])
             link &= (100 + percent) * overlap >= percent * both
         for x in np.flatnonzero(link.any(axis=1)).tolist():
             p = i * LEAF + x
