@@ -2,7 +2,7 @@
 
 Distinct counts use HyperLogLog sketches (``hll_sketch_agg``). The sketches
 are mergeable, so daily sketches can be stored and combined for any period;
-at lgK 12 the relative standard error is about 1.6%, and small sets are kept
+at lgK 14 the relative standard error is about 0.8%, and small sets are kept
 as exact coupon lists, so small counts come out exact.
 """
 
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.plans import inputs
-from cartwheel.functions.literals import canonical_json, json_kind
+from cartwheel.functions.literals import json_kind, with_canonical
 
-HLL_LG_K = 12
+HLL_LG_K = 14
 
 
 def approx_distinct(col: str):
@@ -61,7 +61,7 @@ def approx_top_products(spark: SparkSession, root: str, k: int = 20) -> DataFram
     The counts are exact, which is within any heavy-hitter error bound.
     """
     carts = inputs.clicks(spark, root).where(F.col("event_name") == "ADD_TO_CART")
-    canon = canonical_json(F.col("event_metadata"))
+    carts, canon = with_canonical(carts, "event_metadata", "payload"), F.col("payload")
     v = F.try_parse_json(F.when(json_kind(canon) == "object", canon))
     pid = F.try_variant_get(v, "$.product_id", "variant")
     pid_ok = F.schema_of_variant(pid).isin("BIGINT", "INT", "SMALLINT", "TINYINT")

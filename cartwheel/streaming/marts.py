@@ -15,17 +15,18 @@ def stream_traffic_source_mart(spark: SparkSession, root: str, warehouse: str |
     """The daily traffic-source mart, updated for the dates each batch touches.
 
     New events (first arrival per id) are appended to an event store; the
-    mart is then recomputed only for the dates of those events, however
-    late they arrive, and those date partitions are replaced.
+    mart is then recomputed only for the dates in the batch, however late its
+    events arrive, and those date partitions are replaced. The dates come from
+    the whole batch, so a batch replayed after a crash still updates the mart
+    when its events are already stored.
     """
     state = stream_dir(spark, "traffic_mart", root, warehouse)
     events, mart = f"{state}/events", f"{state}/mart"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumns({"event_id": F.lower("event_id"), "session_id": F.lower("session_id")})
-        new = _append_first_seen(spark, batch, events)
-        days = [r[0] for r in new.select("event_date").where(F.col("event_date").isNotNull()).distinct().collect()]
-        new.unpersist()
+        _append_first_seen(spark, batch, events)
+        days = [r[0] for r in batch.where("event_time IS NOT NULL").select(F.to_date("event_time")).distinct().collect()]
         if not days:
             return
         stored = spark.read.schema(CLICK_STORE_DDL).parquet(events).where(F.col("event_date").isin(days))
