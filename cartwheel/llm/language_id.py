@@ -29,50 +29,56 @@ STATES = 8              # per direction
 UNKNOWN = "und"
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return np.float32(0.5) * (np.tanh(np.float32(0.5) * x) + np.float32(1))
-
-
 @dataclass
 class Layer:
-    """A gated recurrent layer over byte values; gates are reset, update, candidate."""
+    """A gated recurrent layer over byte values; gates are reset, update, candidate.
+
+    Pieces are read side by side, so the last axis of every array is the piece.
+    """
 
-    inputs: np.ndarray      # (256, 3 * STATES)
-    states: np.ndarray      # (STATES, 3 * STATES)
+    inputs: np.ndarray      # (3 * STATES, 256)
+    states: np.ndarray      # (3 * STATES, STATES)
 
     def run(self, pieces: np.ndarray, keep: list | None = None) -> np.ndarray:
-        """States after each position, (length, pieces, STATES); ``keep`` collects what training needs."""
-        n, s = pieces.shape[1], STATES
-        state = np.zeros((n, s), dtype=np.float32)
-        out = np.empty((len(pieces), n, s), dtype=np.float32)
+        """States after each position, (length, STATES, pieces); ``keep`` collects what training needs."""
+        n, s, half = pieces.shape[1], STATES, np.float32(0.5)
+        state = np.zeros((s, n), dtype=np.float32)
+        out = np.empty((len(pieces), s, n), dtype=np.float32)
         for t, chars in enumerate(pieces):
-            given, own = self.inputs[chars], state @ self.states
-            gates = _sigmoid(given[:, :2 * s] + own[:, :2 * s])
-            reset, update = gates[:, :s], gates[:, s:]
-            fresh = np.tanh(given[:, 2 * s:] + reset * own[:, 2 * s:])
+            given, own = self.inputs.take(chars, axis=1), self.states @ state
+            gates = given[:2 * s]
+            gates += own[:2 * s]
+            gates *= half
+            np.tanh(gates, out=gates)       # the logistic function, by way of tanh
+            gates *= half
+            gates += half
+            reset, update, fresh = gates[:s], gates[s:], given[2 * s:]
+            fresh += reset * own[2 * s:]
+            np.tanh(fresh, out=fresh)
             if keep is not None:
-                keep.append((state, own[:, 2 * s:], reset, update, fresh))
-            state = fresh + update * (state - fresh)
-            out[t] = state
+                keep.append((state, own[2 * s:], reset, update, fresh))
+            state = np.subtract(state, fresh, out=out[t])
+            state *= update
+            state += fresh
         return out
 
     def gradients(self, pieces: np.ndarray, keep: list, pull: np.ndarray) -> list[np.ndarray]:
         """Gradients of both weights, given those of the states at each position."""
-        s = STATES
-        g_in, g_st = np.zeros_like(self.inputs), np.zeros_like(self.states)
-        carry = np.zeros_like(pull[0])
+        g_given = np.empty((3 * STATES, *pieces.shape), dtype=np.float32)
+        g_states, carry = np.zeros_like(self.states), np.zeros_like(pull[0])
         for t in range(len(pieces) - 1, -1, -1):
             before, own, reset, update, fresh = keep[t]
             g = carry + pull[t]
             g_fresh = g * (1 - update) * (1 - fresh ** 2)
             g_update = g * (before - fresh) * update * (1 - update)
             g_reset = g_fresh * own * reset * (1 - reset)
-            g_given = np.concatenate([g_reset, g_update, g_fresh], axis=1)
-            g_own = np.concatenate([g_reset, g_update, g_fresh * reset], axis=1)
-            np.add.at(g_in, pieces[t], g_given)
-            g_st += before.T @ g_own
-            carry = g * update + g_own @ self.states.T
-        return [g_in, g_st]
+            g_given[:, t] = np.concatenate([g_reset, g_update, g_fresh])
+            g_own = np.concatenate([g_reset, g_update, g_fresh * reset])
+            g_states += g_own @ before.T
+            carry = g * update + self.states.T @ g_own
+        chars = pieces.reshape(-1)
+        g_inputs = [np.bincount(chars, weights=row.reshape(-1), minlength=256) for row in g_given]
+        return [np.stack(g_inputs).astype(np.float32), g_states]
 
 
 @dataclass
@@ -82,17 +88,20 @@ class LanguageModel:
     languages: list[str]
     forward: Layer
     backward: Layer
-    output: np.ndarray      # (2 * STATES + 1, languages)
+    output: np.ndarray      # (languages, 2 * STATES + 1)
 
     def positions(self, states: np.ndarray) -> np.ndarray:
-        """Language probabilities at every position."""
-        logits = states @ self.output[:-1] + self.output[-1]
-        logits -= logits.max(axis=-1, keepdims=True)
+        """Language probabilities at every position, (length, languages, pieces)."""
+        logits = self.output[:, :-1] @ states
+        logits += self.output[:, -1:]
+        logits -= logits.max(axis=1, keepdims=True)
         np.exp(logits, out=logits)
-        return logits / logits.sum(axis=-1, keepdims=True)
+        logits /= logits.sum(axis=1, keepdims=True)
+        return logits
 
-    def read(self, pieces: np.ndarray) -> np.ndarray:
-        return np.concatenate([self.forward.run(pieces), self.backward.run(pieces[::-1])[::-1]], axis=2)
+    def read(self, pieces: np.ndarray, keep: tuple[list | None, list | None] = (None, None)) -> np.ndarray:
+        """States of both layers at every position."""
+        return np.concatenate([self.forward.run(pieces, keep[0]), self.backward.run(pieces[::-1], keep[1])[::-1]], axis=1)
 
 
 def train(pieces: np.ndarray, targets: np.ndarray, languages: list[str], steps: int = 300, batch: int = 192,
@@ -100,8 +109,8 @@ def train(pieces: np.ndarray, targets: np.ndarray, languages: list[str], steps:
     """Train on pieces (n, PIECE) of bytes, each with the index of its language."""
     rng = np.random.default_rng(seed)
     draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
-    model = LanguageModel(languages, Layer(draw(256, 3 * STATES), draw(STATES, 3 * STATES)),
-                          Layer(draw(256, 3 * STATES), draw(STATES, 3 * STATES)), draw(2 * STATES + 1, len(languages)))
+    model = LanguageModel(languages, Layer(draw(3 * STATES, 256), draw(3 * STATES, STATES)),
+                          Layer(draw(3 * STATES, 256), draw(3 * STATES, STATES)), draw(len(languages), 2 * STATES + 1))
     weights = [model.forward.inputs, model.forward.states, model.backward.inputs, model.backward.states, model.output]
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     share = np.bincount(targets, minlength=len(languages)) / max(1, len(targets))
@@ -109,15 +118,14 @@ def train(pieces: np.ndarray, targets: np.ndarray, languages: list[str], steps:
         pick = rng.integers(0, len(pieces), batch)
         text, goal = np.ascontiguousarray(pieces[pick].T), targets[pick]
         kept: tuple[list, list] = ([], [])
-        states = np.concatenate([model.forward.run(text, kept[0]), model.backward.run(text[::-1], kept[1])[::-1]], axis=2)
+        states = model.read(text, kept)
         error = model.positions(states)
-        error[:, np.arange(batch), goal] -= 1
-        error *= ((text != 0) / np.maximum(share[goal], 1e-3) / len(languages))[..., None].astype(np.float32) / text.size
-        pull = error @ model.output[:-1].T
-        flat = error.reshape(-1, len(languages))
-        grads = [*model.forward.gradients(text, kept[0], pull[..., :STATES]),
-                 *model.backward.gradients(text[::-1], kept[1], pull[::-1, :, STATES:]),
-                 np.vstack([states.reshape(-1, 2 * STATES).T @ flat, flat.sum(axis=0)])]
+        error[:, goal, np.arange(batch)] -= 1
+        error *= ((text != 0) / np.maximum(share[goal], 1e-3) / len(languages) / text.size).astype(np.float32)[:, None]
+        pull = model.output[:, :-1].T @ error
+        grads = [*model.forward.gradients(text, kept[0], pull[:, :STATES]),
+                 *model.backward.gradients(text[::-1], kept[1], pull[::-1, STATES:]),
+                 np.hstack([(error @ states.transpose(0, 2, 1)).sum(axis=0), error.sum(axis=(0, 2))[:, None]])]
         for w, g, m, v in zip(weights, grads, mean, square):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
@@ -168,10 +176,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 if not own.languages or not pieces.size:
                     continue
                 labels = own.positions(own.read(pieces))
-                labels *= (pieces != 0)[..., None]
-                sums = np.concatenate([np.zeros((1, len(own.languages))), labels.sum(axis=0, dtype=np.float64).cumsum(axis=0)])
+                labels *= (pieces != 0)[:, None]
+                sums = np.zeros((len(own.languages), pieces.shape[1] + 1))
+                np.cumsum(labels.sum(axis=0), axis=1, dtype=np.float64, out=sums[:, 1:])
                 for i in np.flatnonzero(sizes).tolist():
-                    pooled = sums[first[i + 1]] - sums[first[i]]
+                    pooled = sums[:, first[i + 1]] - sums[:, first[i]]
                     if pooled.sum() > 0 and any(map(str.isalpha, texts[part.first + i].as_py())):
                         found[part.first + i] = own.languages[int(pooled.argmax())]
                         scores[part.first + i] = pooled.max() / pooled.sum()
