@@ -106,21 +106,23 @@ def _repeated(windows: DataFrame) -> DataFrame:
 
 
 def repeated_windows(texts: DataFrame, originals: DataFrame, window_words: int) -> DataFrame:
-    """Windows that also start in a document with a smaller id: ``doc_id``, ``text_key``, ``place``.
+    """Windows that also start in a document with a smaller id: ``doc_id``, ``variant``, ``place``.
 
-    Only the texts named in ``originals`` are compared; ``place`` counts words from 0.
+    Only the texts named in ``originals`` (``doc_id``, ``text_key``, ``variant``)
+    are compared. ``variant`` tells texts of one id apart and is 0 for nearly
+    all, so it adds little to what is shuffled; ``place`` counts words from 0.
     """
     base = min(window_words, BASE_WORDS)
     seeds = _seeds(texts, base)
     # Copies of one text alone don't make its windows worth extending.
     several = (seeds.groupBy("code").agg(F.min("text_key").alias("one"), F.max("text_key").alias("other"))
                .where("one <> other").select("code"))
-    alive = (seeds.join(several, "code").groupBy("doc_id", "text_key").agg(F.collect_list("code").alias("alive"))
-             .join(originals, ["doc_id", "text_key"], "left_semi"))
+    alive = (seeds.select("doc_id", "code").join(several, "code").groupBy("doc_id").agg(F.collect_set("code").alias("alive"))
+             .join(originals, "doc_id"))
 
     def extend(batches):
         for batch in batches:
-            ids, keys = batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist()
+            ids, variants = batch.column("doc_id").to_pylist(), batch.column("variant").to_pylist()
             alive_codes = batch.column("alive")
             batch = batch.set_column(batch.schema.get_field_index("text"), "text", pc.if_else(
                 alive_codes.is_valid(), batch.column("text"), pa.scalar(None, batch.column("text").type)))
@@ -129,24 +131,24 @@ def repeated_windows(texts: DataFrame, originals: DataFrame, window_words: int)
                 if len(places):
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": pa.array(np.full(len(places), ids[row], dtype=np.int64)),
-                        "text_key": pa.array(np.full(len(places), keys[row], dtype=np.int64)),
+                        "variant": pa.array(np.full(len(places), variants[row], dtype=np.int64)),
                         "place": pa.array(places.astype(np.int32)),
                         "code": pa.array(signed(codes[places]))})
 
     # A left join, like the final one: both then use the same shuffled copy of the texts.
-    found = _repeated(texts.join(alive, ["doc_id", "text_key"], "left").select("doc_id", "text_key", "text", "alive")
-                      .mapInArrow(extend, "doc_id bigint, text_key bigint, place int, code bigint"))
+    found = _repeated(texts.join(alive, ["doc_id", "text_key"], "left").select("doc_id", "variant", "text", "alive")
+                      .mapInArrow(extend, "doc_id bigint, variant bigint, place int, code bigint"))
     length = base
     while length < window_words:
-        found = saved(found.select("doc_id", "text_key", "place", "code"))
+        found = saved(found.select("doc_id", "variant", "place", "code"))
         if found.isEmpty():
-            return found.select("doc_id", "text_key", "place")
+            return found.select("doc_id", "variant", "place")
         step = min(length, window_words - length)
-        after = found.select("doc_id", "text_key", (F.col("place") - step).alias("place"), F.col("code").alias("next"))
-        found = _repeated(found.join(after, ["doc_id", "text_key", "place"])
-                          .select("doc_id", "text_key", "place", F.xxhash64("code", "next").alias("code")))
+        after = found.select("doc_id", "variant", (F.col("place") - step).alias("place"), F.col("code").alias("next"))
+        found = _repeated(found.join(after, ["doc_id", "variant", "place"])
+                          .select("doc_id", "variant", "place", F.xxhash64("code", "next").alias("code")))
         length += step
-    return found.where("first_doc < doc_id").select("doc_id", "text_key", "place")
+    return found.where("first_doc < doc_id").select("doc_id", "variant", "place")
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame:
@@ -170,9 +172,13 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
     first = known.groupBy(*words).agg(F.min("doc_id").alias("first_id"))
     known = known.join(first, words)
     copies = known.where("doc_id > first_id").select("doc_id", "text_key", F.lit(True).alias("copied")).distinct()
-    originals = known.where("doc_id = first_id").select("doc_id", "text_key")
-    places = (repeated_windows(texts, originals, window_words).groupBy("doc_id", "text_key")
-              .agg(F.collect_set("place").alias("places")))
+    originals = known.where("doc_id = first_id").select("doc_id", "text_key").distinct()
+    main = originals.groupBy("doc_id").agg(F.min("text_key").alias("main_key"))
+    variant = F.when(F.col("text_key") == F.col("main_key"), 0).otherwise(F.col("text_key"))
+    originals = saved(originals.join(main, "doc_id").select("doc_id", "text_key", variant.alias("variant")))
+    places = (repeated_windows(texts, originals, window_words).groupBy("doc_id", "variant")
+              .agg(F.collect_set("place").alias("places")).join(originals, ["doc_id", "variant"])
+              .select("doc_id", "text_key", "places"))
     cuts = places.withColumn("copied", F.lit(False)).unionByName(copies, allowMissingColumns=True)
 
     def cut(batches):
