@@ -2,7 +2,9 @@
 
 Words are reduced to a template: numbers, names and units become typed
 placeholders, letter case and punctuation go. Every window of template words
-of a benchmark item is looked up in the documents. Where windows match, the
+of a benchmark item is looked up in the documents, and every window of its
+plain lower-case words too: capitals make names of words, so a copy in other
+letter case has another template. Where windows match, the
 values behind the placeholders must fit together: if the item says "Ann" twice,
 the document must also use one name at both places. A document that covers
 enough of an item this way holds the item, word for word or re-parameterised.
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,19 +37,37 @@ UNITS = ("mm cm m km inch inches feet foot yards miles mg g kg grams pounds ounc
          "seconds minutes hours days weeks months years cents dollars euros pounds percent degrees mph kmh")
 
 
-def template_words(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template code and plain hash of every word, and where each text's words begin."""
+def lower_case(part: Slice) -> Slice:
+    """The slice in lower case, letters beyond A-Z too; a sharp s equals the "SS" of capitals."""
+    texts = pa.StringArray.from_buffers(part.rows, pa.py_buffer(part.bounds.astype(np.int32)), pa.py_buffer(part.data))
+    _, bounds, data = pc.utf8_lower(texts).buffers()
+    bounds = np.frombuffer(bounds, dtype=np.int32)[:part.rows + 1].astype(np.int64)
+    data = np.frombuffer(data, dtype=np.uint8)[:bounds[-1]].copy()
+    sharp = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] == 0x9F))
+    data[sharp] = data[sharp + 1] = ord("s")
+    return Slice(part.first, data, bounds, part.present)
+
+
+def template_words(part: Slice, quoted: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template code and plain hash of every word, and where each text's words begin.
+
+    A capital that opens a sentence doesn't make a name. The first word of a
+    text opens one unless the text is ``quoted`` inside another sentence.
+    """
     data = part.data
     letters, origin = without_punctuation(part)
     words = split_words(letters, lower=True)
-    plain, codes = words.hashes, words.hashes.copy()
+    plain = words.hashes
+    if (data >= 128).any():
+        plain = split_words(without_punctuation(lower_case(part))[0], lower=True).hashes
+    codes = plain.copy()
     if len(plain):
         initial = letters.data[words.starts]
         number = flags(b"0123456789")[initial]
         ended = np.cumsum(flags(b".!?\n")[data])[origin[words.starts]]
         opens = np.ones(len(plain), dtype=bool)
         opens[1:] = ended[1:] != ended[:-1]
-        opens[words.first[:-1][words.first[:-1] < len(plain)]] = True
+        opens[words.first[:-1][words.first[:-1] < len(plain)]] = not quoted
         name = flags(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")[initial] & ~opens
         units = UNITS.encode()
         unit_hashes = split_words(Slice(0, np.frombuffer(units, np.uint8), np.array([0, len(units)]), np.ones(1, bool)), True).hashes
@@ -58,26 +79,31 @@ def template_words(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class TemplateIndex:
-    """Windows of benchmark templates, sorted by hash."""
+    """Windows of benchmark items, as templates and as plain words, sorted by hash."""
 
     def __init__(self, item_ids: list[int], texts: pa.Array):
-        self.ids, self.codes, self.plain = [], [], []
+        self.ids, self.codes, self.plain, openings = [], [], [], []
         for part in text_slices(texts):
             codes, plain, first = template_words(part)
+            quoted = template_words(part, quoted=True)[0]
             for i in range(part.rows):
                 if first[i + 1] - first[i] >= LEAST_WORDS and item_ids[part.first + i] is not None:
                     self.ids.append(item_ids[part.first + i])
                     self.codes.append(codes[first[i]:first[i + 1]])
                     self.plain.append(plain[first[i]:first[i + 1]])
+                    openings.append(quoted[first[i]:min(first[i] + WINDOW_WORDS, first[i + 1])])
         self.windows = {}
         widths = [min(WINDOW_WORDS, len(c)) for c in self.codes]
         for width in set(widths):
             members = [k for k, w in enumerate(widths) if w == width]
-            hashes = [window_hashes(self.codes[k], width) for k in members]
-            item = np.repeat(members, [len(h) for h in hashes])
+            hashes = [window_hashes(words[k], width) for words in (self.codes, self.plain, openings) for k in members]
+            item = np.repeat(members * 3, [len(h) for h in hashes])
             place = np.concatenate([np.arange(len(h)) for h in hashes])
             hashes = np.concatenate(hashes)
-            order = np.argsort(hashes, kind="stable")
+            order = np.lexsort((place, item, hashes))
+            again = [np.diff(column[order].view(np.int64), prepend=column[order[:1]].view(np.int64) - 1) == 0
+                     for column in (hashes, item, place)]
+            order = order[~np.logical_and.reduce(again)]    # windows without names are the same both ways
             seen = np.zeros(1 << 16, dtype=bool)
             seen[hashes & np.uint64(0xFFFF)] = True
             self.windows[width] = hashes[order], item[order], place[order], seen
@@ -89,20 +115,27 @@ class TemplateIndex:
         return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
 
     def find(self, codes: np.ndarray, plain: np.ndarray, windows: dict[int, np.ndarray]):
-        """Yield (item id, share covered, copied word for word?) for one document."""
+        """Yield (item id, share covered, copied word for word?) for one document.
+
+        ``windows`` holds per width the document's hashes as template and as plain words.
+        """
         covered: dict[int, np.ndarray] = {}
         changed: set[int] = set()
         for width, (hashes, items, places, seen) in self.windows.items():
-            own = windows[width]
-            spots = np.flatnonzero(seen[own & np.uint64(0xFFFF)])
-            lo = np.searchsorted(hashes, own[spots], side="left")
-            hi = np.searchsorted(hashes, own[spots], side="right")
-            runs: dict[tuple[int, int], list[int]] = {}
+            kind, spots = np.nonzero(seen[windows[width] & np.uint64(0xFFFF)])
+            own = windows[width][kind, spots]
+            lo = np.searchsorted(hashes, own, side="left")
+            hi = np.searchsorted(hashes, own, side="right")
+            runs: dict[tuple[int, int], set[int]] = {}
             for spot, a, b in zip(spots[hi > lo].tolist(), lo[hi > lo].tolist(), hi[hi > lo].tolist()):
                 for k in range(a, b):
-                    runs.setdefault((int(items[k]), spot - int(places[k])), []).append(int(places[k]))
+                    runs.setdefault((int(items[k]), spot - int(places[k])), set()).add(int(places[k]))
             for (item, shift), starts in runs.items():
-                place = np.unique(np.add.outer(np.array(starts), np.arange(width)))
+                if 0 in starts and self.codes[item][0] == self.plain[item][0] != plain[shift]:
+                    starts.remove(0)    # only looked up as a name
+                place = np.unique(np.add.outer(np.array(sorted(starts), dtype=np.int64), np.arange(width)))
+                if not len(place):
+                    continue
                 if self._consistent(item, place, codes, plain, place + shift):
                     covered.setdefault(item, np.zeros(len(self.codes[item]), dtype=bool))[place] = True
                     if (self.plain[item][place] != plain[place + shift]).any():
@@ -125,10 +158,10 @@ def _parts(benchmark: DataFrame):
 def _matches(batch: pa.RecordBatch, index: TemplateIndex):
     for part in text_slices(batch.column("text")):
         codes, plain, first = template_words(part)
-        hashes = {width: window_hashes(codes, width) for width in index.windows}
+        hashes = {width: np.stack([window_hashes(codes, width), window_hashes(plain, width)]) for width in index.windows}
         for i in range(part.rows):
             lo, hi = int(first[i]), int(first[i + 1])
-            own = {width: h[lo:max(lo, hi - width + 1)] for width, h in hashes.items()}
+            own = {width: h[:, lo:max(lo, hi - width + 1)] for width, h in hashes.items()}
             for found in index.find(codes[lo:hi], plain[lo:hi], own):
                 yield part.first + i, *found
 

@@ -192,7 +192,7 @@ def test_leaks(spark, empty):
              item.replace("Ann", "Eve", 1), "Nothing of the sort was ever written here, not on Monday and not today.", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {(r["doc_id"], r["item_id"]): r["verbatim"] for r in decontamination.leaked_items(docs, benchmark).collect()}
-    assert got.get((1, 1)) is False and not any(d in (3, 4, 5) for d, _ in got)
+    assert got.get((0, 1)) is True and got.get((1, 1)) is False and not any(d in (3, 4, 5) for d, _ in got)
     verbatim = spark.createDataFrame([(9, f"some text {item} more")], "doc_id bigint, text string")
     assert [tuple(r)[:2] for r in decontamination.leaked_items(verbatim, benchmark).collect()] == [(9, 1)]
     assert {3, 4, 5} <= {r["doc_id"] for r in decontamination.without_leaks(docs, benchmark).collect()}
@@ -200,6 +200,17 @@ def test_leaks(spark, empty):
     assert decontamination.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_in_other_letter_case_and_after_a_colon(spark):
+    # Made-up questions and documents.
+    items = ["Für welche Straße zahlt die Stadt Köln im Jahr die größte Summe an Gebühren?", "What is the capital of Peru?"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    texts = [items[0].upper(), items[0].lower(), f"Question: {items[1]}", "Question: What is the capital of Chile?",
+             "They said that Lima is the capital of Peru."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {tuple(r) for r in decontamination.leaked_items(docs, benchmark).select("doc_id", "item_id", "verbatim").collect()}
+    assert got == {(0, 0, True), (1, 0, True), (2, 1, True), (3, 1, False)}
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     rng = np.random.default_rng(6)
     data = []
