@@ -7,7 +7,8 @@ plain lower-case words too: capitals make names of words, so a copy in other
 letter case has another template. Where windows match, the
 values behind the placeholders must fit together: if the item says "Ann" twice,
 the document must also use one name at both places. A document that covers
-enough of an item this way holds the item, word for word or re-parameterised.
+enough of an item this way, or a long enough passage of it, holds the item,
+word for word or re-parameterised.
 
 The benchmark travels to the documents in parts of bounded size, so documents
 are never shuffled, whatever the size of either table.
@@ -29,6 +30,7 @@ ship_with_tasks(__name__)
 WINDOW_WORDS = 8
 LEAST_WORDS = 5             # shorter items can't be told from chance
 LEAST_COVERED = 0.5
+LONG_RUN = 13               # words in a row that are a leak whatever their share of the item
 PART_WORDS = 2_000_000      # benchmark words sent to the tasks at once, at most about
 
 NUMBER, NAME, UNIT = (int(code) for code in mix(np.array([101, 102, 103], dtype=np.uint64)))
@@ -78,6 +80,12 @@ def template_words(part: Slice, quoted: bool = False) -> tuple[np.ndarray, np.nd
     return codes, plain, words.first
 
 
+def longest_run(places: np.ndarray) -> int:
+    """Length of the longest stretch of consecutive numbers in sorted, distinct ``places``."""
+    ends = np.flatnonzero(np.diff(places, append=places[-1:] + 2) != 1)
+    return int(np.diff(ends, prepend=-1).max())
+
+
 class TemplateIndex:
     """Windows of benchmark items, as templates and as plain words, sorted by hash."""
 
@@ -121,6 +129,7 @@ class TemplateIndex:
         """
         covered: dict[int, np.ndarray] = {}
         changed: set[int] = set()
+        long: set[int] = set()
         for width, (hashes, items, places, seen) in self.windows.items():
             kind, spots = np.nonzero(seen[windows[width] & np.uint64(0xFFFF)])
             own = windows[width][kind, spots]
@@ -140,8 +149,10 @@ class TemplateIndex:
                     covered.setdefault(item, np.zeros(len(self.codes[item]), dtype=bool))[place] = True
                     if (self.plain[item][place] != plain[place + shift]).any():
                         changed.add(item)
+                    if longest_run(place) >= LONG_RUN:
+                        long.add(item)
         for item, words in sorted(covered.items()):
-            if words.mean() >= LEAST_COVERED:
+            if item in long or words.mean() >= LEAST_COVERED:
                 yield self.ids[item], float(words.mean()), item not in changed
 
 
@@ -171,9 +182,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. Returns a row per document and item it holds: ``doc_id``,
-    ``item_id``, ``covered`` (share of the item's words, at least half) and
-    ``verbatim`` (False where names, numbers or units were changed). Clean
-    documents give no row.
+    ``item_id``, ``covered`` (share of the item's words) and ``verbatim``
+    (False where names, numbers or units were changed). A document holds an
+    item from half of its words on, or from 13 words in a row. Clean documents
+    give no row.
 
     Null and empty texts match nothing, nor do items of fewer than five words
     or without an id. Repeated documents are reported once per row. An empty

@@ -211,6 +211,16 @@ def test_leaks_in_other_letter_case_and_after_a_colon(spark):
     assert got == {(0, 0, True), (1, 0, True), (2, 1, True), (3, 1, False)}
 
 
+def test_leaks_of_passages_from_long_items(spark):
+    # Made-up reading item; documents hold a passage of it.
+    words = [WORDS[i] + WORDS[j] for i, j in np.random.default_rng(12).integers(0, len(WORDS), (1000, 2))]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string")
+    texts = [" ".join(["before", *words[at:at + n], "after"]) for at, n in ((300, 400), (50, 13), (700, 12))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {(r["doc_id"], r["covered"]) for r in decontamination.leaked_items(docs, benchmark).collect()} == {(0, 0.4), (1, 0.013)}
+    assert [r["doc_id"] for r in decontamination.without_leaks(docs, benchmark).collect()] == [2]
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     rng = np.random.default_rng(6)
     data = []
