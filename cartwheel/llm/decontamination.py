@@ -4,9 +4,9 @@ Words are reduced to a template: numbers, names and units become typed
 placeholders, letter case and punctuation go. Every window of template words
 of a benchmark item is looked up in the documents, and every window of its
 plain lower-case words too: capitals make names of words, so a copy in other
-letter case has another template. Where windows match, the
-values behind the placeholders must fit together: if the item says "Ann" twice,
-the document must also use one name at both places. A document that covers
+letter case has another template. In a window with changed values the names
+must fit together: if it says "Ann" twice, the document must also use one name
+at both places. Numbers may change freely. A document that covers
 enough of an item this way, or a long enough passage of it, holds the item,
 word for word or re-parameterised.
 
@@ -30,7 +30,7 @@ ship_with_tasks(__name__)
 WINDOW_WORDS = 8
 LEAST_WORDS = 5             # shorter items can't be told from chance
 LEAST_COVERED = 0.5
-LONG_RUN = 13               # words in a row that are a leak whatever their share of the item
+LONG_RUN = 13               # unchanged words of one passage that are a leak whatever their share of the item
 PART_WORDS = 2_000_000      # benchmark words sent to the tasks at once, at most about
 
 NUMBER, NAME, UNIT = (int(code) for code in mix(np.array([101, 102, 103], dtype=np.uint64)))
@@ -80,10 +80,10 @@ def template_words(part: Slice, quoted: bool = False) -> tuple[np.ndarray, np.nd
     return codes, plain, words.first
 
 
-def longest_run(places: np.ndarray) -> int:
-    """Length of the longest stretch of consecutive numbers in sorted, distinct ``places``."""
-    ends = np.flatnonzero(np.diff(places, append=places[-1:] + 2) != 1)
-    return int(np.diff(ends, prepend=-1).max())
+def longest_run(places: np.ndarray, same: np.ndarray) -> int:
+    """Most words that are the ``same`` in one stretch of consecutive numbers in ``places``."""
+    starts = np.flatnonzero(np.diff(places, prepend=places[:1] - 2) != 1)
+    return int(np.add.reduceat(same.astype(np.int64), starts).max())
 
 
 class TemplateIndex:
@@ -116,19 +116,33 @@ class TemplateIndex:
             seen[hashes & np.uint64(0xFFFF)] = True
             self.windows[width] = hashes[order], item[order], place[order], seen
 
-    def _consistent(self, item: int, place: np.ndarray, codes: np.ndarray, plain: np.ndarray, at: np.ndarray) -> bool:
-        """Do equal slots of the item have equal values in the document, and different ones different?"""
-        slots = np.isin(self.codes[item][place], np.array([NUMBER, NAME], dtype=np.uint64))
-        pairs = set(zip(self.plain[item][place[slots]].tolist(), plain[at[slots]].tolist()))
-        return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+    def _fitting(self, item: int, starts: np.ndarray, width: int, shift: int, plain: np.ndarray) -> np.ndarray:
+        """Those of the item's windows that the document holds word for word or with values that fit.
 
-    def find(self, codes: np.ndarray, plain: np.ndarray, windows: dict[int, np.ndarray]):
+        A window with changed values needs a word outside its slots, or any
+        list of names or numbers would match.
+        """
+        place = starts[:, None] + np.arange(width)
+        own, other = self.plain[item][place], plain[place + shift]
+        fits = (own == other).all(axis=1)
+        rest = np.flatnonzero(~fits)
+        if len(rest):
+            own, other, codes = own[rest], other[rest], self.codes[item][place[rest]]
+            slots = np.isin(codes, np.array([NUMBER, NAME, UNIT], dtype=np.uint64))
+            fits[rest] = (slots | (own == other)).all(axis=1) & ~slots.all(axis=1)
+            for i in range(width):
+                for j in range(i):
+                    names = (codes[:, i] == NAME) & (codes[:, j] == NAME)
+                    fits[rest[names & ((own[:, i] == own[:, j]) != (other[:, i] == other[:, j]))]] = False
+        return starts[fits]
+
+    def find(self, plain: np.ndarray, windows: dict[int, np.ndarray]):
         """Yield (item id, share covered, copied word for word?) for one document.
 
         ``windows`` holds per width the document's hashes as template and as plain words.
         """
         covered: dict[int, np.ndarray] = {}
-        changed: set[int] = set()
+        exact: dict[int, np.ndarray] = {}
         long: set[int] = set()
         for width, (hashes, items, places, seen) in self.windows.items():
             kind, spots = np.nonzero(seen[windows[width] & np.uint64(0xFFFF)])
@@ -140,20 +154,18 @@ class TemplateIndex:
                 for k in range(a, b):
                     runs.setdefault((int(items[k]), spot - int(places[k])), set()).add(int(places[k]))
             for (item, shift), starts in runs.items():
-                if 0 in starts and self.codes[item][0] == self.plain[item][0] != plain[shift]:
-                    starts.remove(0)    # only looked up as a name
-                place = np.unique(np.add.outer(np.array(sorted(starts), dtype=np.int64), np.arange(width)))
-                if not len(place):
+                fitting = self._fitting(item, np.array(sorted(starts)), width, shift, plain)
+                if not len(fitting):
                     continue
-                if self._consistent(item, place, codes, plain, place + shift):
-                    covered.setdefault(item, np.zeros(len(self.codes[item]), dtype=bool))[place] = True
-                    if (self.plain[item][place] != plain[place + shift]).any():
-                        changed.add(item)
-                    if longest_run(place) >= LONG_RUN:
-                        long.add(item)
+                place = np.unique(np.add.outer(fitting, np.arange(width)))
+                same = self.plain[item][place] == plain[place + shift]
+                for words, found in ((covered, place), (exact, place[same])):
+                    words.setdefault(item, np.zeros(len(self.codes[item]), dtype=bool))[found] = True
+                if longest_run(place, same) >= LONG_RUN:
+                    long.add(item)
         for item, words in sorted(covered.items()):
             if item in long or words.mean() >= LEAST_COVERED:
-                yield self.ids[item], float(words.mean()), item not in changed
+                yield self.ids[item], float(words.mean()), bool((exact[item] == words).all())
 
 
 def _parts(benchmark: DataFrame):
@@ -173,7 +185,7 @@ def _matches(batch: pa.RecordBatch, index: TemplateIndex):
         for i in range(part.rows):
             lo, hi = int(first[i]), int(first[i + 1])
             own = {width: h[:, lo:max(lo, hi - width + 1)] for width, h in hashes.items()}
-            for found in index.find(codes[lo:hi], plain[lo:hi], own):
+            for found in index.find(plain[lo:hi], own):
                 yield part.first + i, *found
 
 
@@ -184,8 +196,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``text``. Returns a row per document and item it holds: ``doc_id``,
     ``item_id``, ``covered`` (share of the item's words) and ``verbatim``
     (False where names, numbers or units were changed). A document holds an
-    item from half of its words on, or from 13 words in a row. Clean documents
-    give no row.
+    item from half of its words on, or from a passage with 13 unchanged words.
+    Clean documents give no row.
 
     Null and empty texts match nothing, nor do items of fewer than five words
     or without an id. Repeated documents are reported once per row. An empty

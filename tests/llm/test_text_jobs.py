@@ -192,7 +192,7 @@ def test_leaks(spark, empty):
              item.replace("Ann", "Eve", 1), "Nothing of the sort was ever written here, not on Monday and not today.", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {(r["doc_id"], r["item_id"]): r["verbatim"] for r in decontamination.leaked_items(docs, benchmark).collect()}
-    assert got.get((0, 1)) is True and got.get((1, 1)) is False and not any(d in (3, 4, 5) for d, _ in got)
+    assert got.get((0, 1)) is True and got.get((1, 1)) is False and got.get((2, 1)) is False and not any(d in (3, 4, 5) for d, _ in got)
     verbatim = spark.createDataFrame([(9, f"some text {item} more")], "doc_id bigint, text string")
     assert [tuple(r)[:2] for r in decontamination.leaked_items(verbatim, benchmark).collect()] == [(9, 1)]
     assert {3, 4, 5} <= {r["doc_id"] for r in decontamination.without_leaks(docs, benchmark).collect()}
@@ -211,6 +211,18 @@ def test_leaks_in_other_letter_case_and_after_a_colon(spark):
     assert got == {(0, 0, True), (1, 0, True), (2, 1, True), (3, 1, False)}
 
 
+def test_leaks_with_changed_values(spark):
+    # Made-up questions and documents.
+    items = ["If Tom buys 3 pens and 5 books, how many things does he own?", "She adds 2 cups of milk and 2 spoons of sugar to it.",
+             "The list is 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16."]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    texts = [items[0].replace("3", "4").replace("5", "4"), items[1].replace("2", "3", 1).replace("2", "5"), "7 " * 40,
+             f"{items[1]} Later {items[1].replace('2', '6')}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {tuple(r) for r in decontamination.leaked_items(docs, benchmark).select("doc_id", "item_id", "verbatim").collect()}
+    assert got == {(0, 0, False), (1, 1, False), (3, 1, True)}
+
+
 def test_leaks_of_passages_from_long_items(spark):
     # Made-up reading item; documents hold a passage of it.
     words = [WORDS[i] + WORDS[j] for i, j in np.random.default_rng(12).integers(0, len(WORDS), (1000, 2))]
