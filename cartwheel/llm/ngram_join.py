@@ -23,8 +23,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from cartwheel.functions import ship_with_tasks
 from cartwheel.llm.groups import in_blocks, key_groups
@@ -37,6 +39,7 @@ COUNTERS = 1 << 18
 COUNTER_BLOCK = 1 << 12
 BITS = 1024
 LEAF = 128
+PRINT = ["size", "low", "high"]     # tells sets of shingles apart
 
 
 def document_sets(batch: pa.RecordBatch, shingle_words: int):
@@ -57,6 +60,11 @@ def document_sets(batch: pa.RecordBatch, shingle_words: int):
                 yield part.first + i, window_hashes(words.hashes[lo:hi], hi - lo)
 
 
+def set_print(shingles: np.ndarray) -> tuple[int, np.uint64, np.uint64]:
+    """Size and 128-bit print of a set."""
+    return len(shingles), mix(shingles).sum(dtype=np.uint64), mix(~shingles).sum(dtype=np.uint64)
+
+
 def bitmaps(shingles: np.ndarray) -> bytes:
     """Two bitmaps of a set: ``BITS`` OR-ed bits, then the parity of shingles per bit.
 
@@ -117,9 +125,7 @@ def _profiles(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFram
             rare, bits = [None] * n, [None] * n
             for row, shingles in document_sets(batch, shingle_words):
                 size = len(shingles)
-                sizes[row] = size
-                low[row] = mix(shingles).sum(dtype=np.uint64)
-                high[row] = mix(~shingles).sum(dtype=np.uint64)
+                sizes[row], low[row], high[row] = set_print(shingles)
                 listed = size - -(-min_percent * size // 100) + 1
                 order = np.lexsort((shingles, rarity[shingles >> np.uint64(46)]))[:listed]
                 rare[row] = signed(shingles[order])
@@ -324,19 +330,22 @@ def ngram_components(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     all do. A row without an id links with nothing and gets no component. An
     empty table gives an empty result.
     """
+    return _grouped(docs, shingle_words, min_percent).select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Per row its id, the print of its set and its component."""
     profiles = _profiles(docs, shingle_words, min_percent)
     valid = profiles.where("size > 0 AND doc_id IS NOT NULL")
-    prints = ["size", "low", "high"]
-    smallest = valid.groupBy(*prints).agg(F.min("doc_id").alias("first_id"))
-    copies = valid.select("doc_id", "size", "low", "high").join(smallest, prints)
-    classes = saved(valid.groupBy(*prints).agg(F.min(F.struct("doc_id", "rare", "bits")).alias("first"))
+    smallest = valid.groupBy(*PRINT).agg(F.min("doc_id").alias("first_id"))
+    copies = valid.select("doc_id", "size", "low", "high").join(smallest, PRINT)
+    classes = saved(valid.groupBy(*PRINT).agg(F.min(F.struct("doc_id", "rare", "bits")).alias("first"))
                     .select("first.doc_id", "size", "first.rare", "first.bits"))
     families = components(_possible_links(classes, min_percent))
     links = _decided_links(docs, families, shingle_words, min_percent)
     roots = components(links.union(copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))))
-    return (profiles.select("doc_id", F.col("size").alias("n_shingles"))
-            .join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
+    return (profiles.select("doc_id", *PRINT).join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            .select("doc_id", *PRINT, F.coalesce("root", "doc_id").alias("component_id")))
 
 
 def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
@@ -344,12 +353,45 @@ def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
     return ngram_components(spark.read.parquet(f"{root}/documents.parquet"), shingle_words=3, min_percent=90)
 
 
+def _one_per_text(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """One row, as ``doc``, of those with the same id (or none) and the same set of shingles, next to the set's print."""
+    schema = StructType().add("doc", StructType(docs.schema.fields))
+    for name in PRINT:
+        schema.add(name, LongType())
+
+    def prints(batches):
+        for batch in batches:
+            columns = np.zeros((3, batch.num_rows), dtype=np.uint64)
+            texts = pa.RecordBatch.from_arrays([pc.struct_field(batch.column("doc"), "text")], ["text"])
+            for row, shingles in document_sets(texts, shingle_words):
+                columns[:, row] = set_print(shingles)
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), *(pa.array(signed(c)) for c in columns)], ["doc", *PRINT])
+
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc")).mapInArrow(prints, schema)
+    return rows.groupBy(F.col("doc.doc_id").alias("id"), *PRINT).agg(
+        F.min_by("doc", F.coalesce("doc.text", F.lit(""))).alias("doc"))
+
+
 def one_per_group(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies.
 
-    Documents that link with nothing stay, those without an id too. All
+    Documents that link with nothing stay. Of rows that share an id, one per
+    text stays. So it is with rows without an id, unless a document with an id
+    has the same text. Texts with equal sets of shingles count as the same. All
     columns of ``docs`` are returned unchanged.
     """
-    groups = ngram_components(docs, shingle_words, min_percent)
-    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    groups = saved(_grouped(docs, shingle_words, min_percent))
+    ids = groups.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).agg(
+        F.max(F.col("component_id") != F.col("doc_id")).alias("_copy"), F.count(F.lit(1)).alias("_rows"))
+    dropped, repeated = ids.where("_copy").select("_id"), ids.where("NOT _copy AND _rows > 1").select("_id")
+    same_id = docs["doc_id"] == F.col("_id")
+    if repeated.isEmpty() and groups.where("doc_id IS NULL").isEmpty():
+        return docs.join(dropped, same_id, "left_anti")
+    once = docs.where(docs["doc_id"].isNotNull()).join(dropped.union(repeated), same_id, "left_anti")
+    again = _one_per_text(docs.join(repeated, same_id, "left_semi").union(docs.where(docs["doc_id"].isNull())), shingle_words)
+    known = (groups.where("size > 0").groupBy(*PRINT).agg(F.count("doc_id").alias("named"), F.count(F.lit(1)).alias("rows"))
+             .where("named > 0 AND named < rows"))
+    copied = again["id"].isNull()
+    for name in PRINT:
+        copied &= again[name] == known[name]
+    return once.union(again.join(known, copied, "left_anti").select("doc.*"))

@@ -157,6 +157,18 @@ def test_shards(docs, rows, empty):
     assert sharding.assign_shards(empty, 4).count() == 0
 
 
+def test_repeated_rows_are_kept_once(spark, docs, empty):
+    base, other, third = (" ".join(WORDS[k:k + 12]) for k in (0, 12, 24))
+    rows = [(1, base), (2, base), (3, other), (3, third), (None, third), (None, base), (None, "only here"), (4, None)]
+    frame = spark.createDataFrame([(i, t, "en", "s", "clash", None) for i, t in rows * 2], DOCS)
+    got = ngram_join.one_per_group(frame)
+    assert got.columns == frame.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in got.collect()) == sorted(
+        [(1, base), (3, other), (3, third), (0, "only here"), (4, "")])
+    assert ngram_join.one_per_group(docs.union(docs)).count() == ngram_join.one_per_group(docs).count()
+    assert ngram_join.one_per_group(empty).count() == 0
+
+
 def test_addresses(spark):
     urls = ["http://a.NET/x", "https://b.example.net/en/1?q#f", "https://example.net/en", "x://notnet/", "http://net", None, "net/",
             "http://example.com/de/", "http://m.example.com/fr/de/", "http://my.org/fr/a\nb", "http://example.com.evil.biz/de/"]
