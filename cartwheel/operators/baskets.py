@@ -90,7 +90,12 @@ def line_items(bookings: DataFrame, basket_col: str | None = None) -> DataFrame:
     if basket_col is None:
         bookings = with_basket(bookings)
         basket_col = "basket"
-    exploded = with_items(bookings, basket_col).withColumn("_item", F.explode("items"))
+    return lines_of(with_items(bookings, basket_col))
+
+
+def lines_of(bookings: DataFrame) -> DataFrame:
+    """One row per element of ``items``, for bookings whose baskets are parsed."""
+    exploded = bookings.withColumn("_item", F.explode("items"))
     return exploded.select(*[F.col(f"_item.{c}").alias(c) if c in ("product_id", "quantity", "item_price")
                              else F.col(c) for c in LINE_COLUMNS])
 

@@ -39,11 +39,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     warehouse's ``_checkpoints`` folder is used, which lives on the same
     shared storage as the tables.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = f"{warehouse_root(spark)}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
+        # Spark makes a folder of its own below the one it is given, so this happens once per session.
+        root = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        current = spark.sparkContext.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def warehouse_root(spark: SparkSession, root: str | None = None) -> str:

@@ -4,9 +4,12 @@ import datetime as dt
 
 import pytest
 
-from cartwheel.plans import refresh
-from cartwheel.plans.quality import CheckFailed
-from cartwheel.sources.warehouse import read_table, replace_dates
+from cartwheel.plans import inputs, loads, refresh, staging
+from cartwheel.plans.quality import CheckFailed, check_tables_exist
+from cartwheel.session import checkpoint_root
+from cartwheel.sources.published import replaced_loads
+from cartwheel.sources.warehouse import init_warehouse, read_table, replace_dates
+from tests.conftest import write_exports
 
 
 def _dates(rows, col):
@@ -46,10 +49,10 @@ def test_backfill_equals_daily_refreshes(spark, data_dir, scratch):
     refresh.backfill_marts(spark, root, first, last, warehouse=f"{scratch}/a")
     day = first
     while day <= last:
-        for name in refresh.ALL_MARTS:
+        for name in refresh.SOURCES:
             refresh.refresh_mart(spark, root, name, day, day, f"{scratch}/b")
         day += dt.timedelta(days=1)
-    for name in refresh.ALL_MARTS:
+    for name in refresh.SOURCES:
         a = sorted(read_table(spark, f"{scratch}/a", name).collect())
         b = sorted(read_table(spark, f"{scratch}/b", name).collect())
         assert a == b, name
@@ -63,3 +66,65 @@ def test_strict_daily_run_fails_on_a_date_without_orders(spark, data_dir, scratc
               refresh.refresh_day(spark, root, dt.date(2022, 9, 15), strict=False, warehouse=f"{scratch}/wh").collect()}
     assert report["daily_traffic_source_performance"] == "refreshed"
     assert report["daily_sales"] == "skipped"
+
+
+def test_results_stay_readable_after_the_next_refresh(spark, data_dir, scratch):
+    root, wh = f"{data_dir}/sf0.001", f"{scratch}/wh"
+    first = refresh.refresh_daily_sales(spark, root, warehouse=wh)
+    second = refresh.refresh_daily_sales(spark, root, warehouse=wh)
+    assert first.count() == second.count() > 0 and sorted(first.collect()) == sorted(second.collect())
+    assert len(replaced_loads(spark, f"{wh}/bi/daily_sales")) == 1
+
+
+def test_one_day_reads_one_date_folder(spark, data_dir, scratch):
+    root, wh, day = f"{data_dir}/sf0.01", f"{scratch}/wh", dt.date(2022, 7, 1)
+    refresh.refresh_daily_sales(spark, root, day, day, warehouse=wh)
+    for name in refresh.SOURCES:
+        if name != "bi.daily_traffic_source_performance":
+            rows = refresh.mart_rows(spark, root, name, day, day, wh)
+            assert [r["sales_date"] for r in rows.select("sales_date").distinct().collect()] == [day]
+    assert {f.split("data_date=")[1][:10] for f in staging.orders(spark, root, day, day, wh).inputFiles()} > {"2022-07-01"}
+    plan = staging.orders(spark, root, day, day, wh)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(data_date" in plan
+
+
+def booking(i, at, status="Success", **other):
+    return {"booking_id": f"00000000-0000-4000-8000-00000000000{i}", "created_at": at, "payment_status": status, "customer_id": 1,
+            "total_amount": 10, "product_metadata": "[{'product_id': 1, 'quantity': 1, 'item_price': 10}]", **other}
+
+
+def test_new_files_are_merged_into_the_dates_they_touch(spark, scratch):
+    at = [dt.datetime(2022, 6, d, 12) for d in (1, 2, 3, 4)]
+    root, wh = f"{scratch}/in", f"{scratch}/wh"
+    write_exports(spark, root, bookings=[booking(1, at[0]), booking(2, at[1]), booking(3, at[2]), booking(4, None)])
+    assert staging.bring_up_to_date(spark, root, "bookings", wh) is None
+    assert staging.bring_up_to_date(spark, root, "bookings", wh) == []
+    more = write_exports(spark, f"{scratch}/more", bookings=[
+        booking(1, at[0]), booking(2, at[3]), booking(5, at[3]), booking(5, at[3])])
+    spark.read.parquet(f"{more}/bookings.parquet").coalesce(1).write.mode("append").parquet(f"{root}/bookings.parquet")
+    assert set(staging.bring_up_to_date(spark, root, "bookings", wh)) == {at[k].date() for k in (0, 1, 3)}
+    got = {r["booking_id"][-1] for r in staging.orders(spark, root, warehouse=wh).collect()}
+    want = {r["booking_id"][-1] for r in inputs.bookings(spark, root).collect()}
+    assert got == want == {"1", "3", "4", "5"}
+    write_exports(spark, root, bookings=[booking(9, at[0])])       # the export was replaced
+    assert staging.bring_up_to_date(spark, root, "bookings", wh) is None
+    assert [r["booking_id"][-1] for r in staging.orders(spark, root, warehouse=wh).collect()] == ["9"]
+
+
+def test_tables_are_registered_for_sql(spark, data_dir, scratch):
+    root, wh = f"{data_dir}/sf0.001", f"{scratch}/wh"
+    assert {r[0] for r in check_tables_exist(spark, wh, ["bi.daily_sales", "raw.products"]).collect()} == {"bi.daily_sales", "raw.products"}
+    sales = refresh.refresh_daily_sales(spark, root, warehouse=wh)
+    loads.load_raw_products(spark, root, wh)
+    init_warehouse(spark, wh)
+    assert check_tables_exist(spark, wh, ["bi.daily_sales", "raw.products"]).isEmpty()
+    assert sorted(spark.sql("SELECT * FROM bi.daily_sales").select(*sales.columns).collect()) == sorted(sales.collect())
+    assert spark.sql("SELECT * FROM raw.products").count() == read_table(spark, wh, "raw.products").count() > 0
+    init_warehouse(spark, wh, reset=("raw.products",))
+    assert spark.sql("SELECT * FROM raw.products").isEmpty() and not spark.sql("SELECT * FROM bi.daily_sales").isEmpty()
+
+
+def test_many_checkpoints_in_one_session(spark):
+    folders = {checkpoint_root(spark) for _ in range(200)}
+    assert len(folders) == 1
+    assert spark.range(3).checkpoint().count() == 3
