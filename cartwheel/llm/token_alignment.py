@@ -8,19 +8,22 @@ lists, doubling while they agree and halving where they stop, and is skipped
 as a whole. The few tokens up to the next common end form an irregular group;
 they are walked one by one and leave a new shift.
 
-The links found (pairs of tokens whose bytes overlap) are then counted over
-the whole corpus. Texts are encoded once. Each block of texts numbers its
-distinct pairs, so that only these, not every occurrence, are shuffled to be
-counted, and the counts come back to the block that asked for them.
+Neither tokenizer joins a word to the space after it, so both cut there, and
+texts align as their words do. Each block of texts therefore strings its
+distinct words together and aligns these once.
+
+The links found (pairs of tokens whose bytes overlap) are counted over the
+whole corpus. Each block numbers its distinct pairs, so that only these, not
+every occurrence, are shuffled to be counted, and the counts come back to the
+block that asked for them.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import os
-from itertools import accumulate
-from operator import add
+import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,28 +32,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import ship_with_tasks
+from cartwheel.llm.token_counts import PRE_TOKEN, read_ranks
 from cartwheel.session import checkpoint_root, run_id
 
 ship_with_tasks(__name__)
 
-BLOCK_BYTES = 1 << 22     # text whose pairs are numbered together, about
-ENCODE_BYTES = 1 << 18    # text given to a tokenizer at once, about
+BLOCK_BYTES = 1 << 24     # text whose pairs are numbered together, about
 PAIR = 1 << 32            # a pair of ids as one number: first * PAIR + second
 
 
-def byte_level_tokens(spec: str) -> list[bytes]:
-    """Bytes of every id of a byte-level vocabulary (a tokenizer's JSON text).
-
-    Such a vocabulary writes each byte as a printable character: printable
-    ones of Latin-1 stand for themselves, the others for U+0100 onwards.
-    """
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [b for b in range(256) if b not in printable]
-    value = {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
-    entries = json.loads(spec)
-    tokens = {i: bytes(map(value.__getitem__, token)) for token, i in entries["model"]["vocab"].items()}
-    tokens |= {t["id"]: t["content"].encode() for t in entries["added_tokens"]}
-    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+_WORD_END = re.compile(r"(?<=\S)(?= )")
 
 
 def piece_tokens(model) -> list[bytes]:
@@ -59,39 +50,118 @@ def piece_tokens(model) -> list[bytes]:
             else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())]
 
 
-def align(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> tuple[list[str], list[int], list[int]]:
-    """Groups as text (``a1,a2|b1``) and the links as two lists of ids.
+def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
+    """Where groups end: how many tokens of either list lie before each common end.
 
     Both lists of ends must stop at the same byte.
     """
-    groups, left, right = [], [], []
-    i, j, total = 0, 0, len(a)
+    closed_a, closed_b = [], []
+    i, j, total = 0, 0, len(ends_a)
     while i < total:
-        if ends_a[i] == ends_b[j]:
-            n, step, growing = 1, 1, True
-            while step:
-                piece = ends_a[i + n:i + n + step]
-                if len(piece) == step and piece == ends_b[j + n:j + n + step]:
+        x, y = ends_a[i], ends_b[j]
+        if x == y:
+            n, step = 1, 4
+            while i + n + step <= total and ends_a[i + n:i + n + step] == ends_b[j + n:j + n + step]:
+                n, step = n + step, 2 * step
+            while step > 1:
+                step //= 2
+                if i + n + step <= total and ends_a[i + n:i + n + step] == ends_b[j + n:j + n + step]:
                     n += step
-                    step = 2 * step if growing else step // 2
-                else:
-                    growing, step = False, step // 2
-            one, two = a[i:i + n], b[j:j + n]
-            groups += map("%d|%d".__mod__, zip(one, two))
-            left += one
-            right += two
+            closed_a += range(i + 1, i + n + 1)
+            closed_b += range(j + 1, j + n + 1)
             i, j = i + n, j + n
             continue
-        first, other = i, j
-        while True:
-            left.append(a[i])
-            right.append(b[j])
-            x, y = ends_a[i], ends_b[j]
-            i, j = i + (x <= y), j + (y <= x)
-            if x == y:
-                break
-        groups.append(f"{','.join(map(str, a[first:i]))}|{','.join(map(str, b[other:j]))}")
-    return groups, left, right
+        while x != y:
+            if x < y:
+                i += 1
+                x = ends_a[i]
+            else:
+                j += 1
+                y = ends_b[j]
+        i, j = i + 1, j + 1
+        closed_a.append(i)
+        closed_b.append(j)
+    return closed_a, closed_b
+
+
+class AlignedWords(NamedTuple):
+    """Distinct words and what their tokens match; word k has links ``first_link[k]:first_link[k + 1]``."""
+
+    figures: np.ndarray         # per word its tokens (twice), groups and links
+    groups: list[str]           # per word ``a1,a2|b1;a3|b2``; empty where a tokenizer doesn't give it back
+    links: np.ndarray           # pairs of ids
+    first_link: np.ndarray
+
+
+class WordAligner:
+    """Aligns words, each starting with a space, of two vocabularies."""
+
+    def __init__(self, ranks: dict[bytes, int], pieces: bytes):
+        import sentencepiece
+        import tiktoken
+
+        self.one = tiktoken.Encoding("bytes", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+        self.two = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        self.pieces = piece_tokens(self.two)
+        if any(b" " in piece.lstrip(b" ") for piece in self.pieces):
+            raise ValueError("the model has pieces that go on after a space")
+        self.size_a = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.size_a[[*ranks.values()]] = [*map(len, ranks)]
+        self.size_b = np.array([*map(len, self.pieces)])
+        self.text = [*map(str, range(max(len(self.size_a), len(self.size_b))))]
+
+    def _string(self, words: list[str]) -> AlignedWords:
+        """Align words that can stand behind each other."""
+        line = "".join(words)
+        b = self.two.encode(line[1:])       # the model adds the first space
+        if b"".join(map(self.pieces.__getitem__, b)) != line.encode():
+            if len(words) == 1:
+                return AlignedWords(np.zeros((1, 4), np.int64), [""], np.zeros(0, np.int64), np.zeros(2, np.int64))
+            half = len(words) // 2
+            return joined([self._string(words[:half]), self._string(words[half:])])
+        a = self.one.encode_ordinary(line)
+        ends_a = np.cumsum(self.size_a[a])
+        closed = np.array(align(ends_a.tolist(), np.cumsum(self.size_b[b]).tolist()))
+        opened = np.concatenate([np.zeros((2, 1), np.int64), closed[:, :-1]], axis=1)
+        text, groups = self.text.__getitem__, []
+        for lo, hi, low, high in zip(*opened[:1].tolist(), *closed[:1].tolist(), *opened[1:].tolist(), *closed[1:].tolist()):
+            groups.append(f"{a[lo]}|{b[low]}" if hi - lo == high - low == 1
+                          else f"{','.join(map(text, a[lo:hi]))}|{','.join(map(text, b[low:high]))}")
+        # Every end of a token closes a link, common ends close one.
+        ends_b = np.cumsum(self.size_b[b])
+        ends = np.union1d(ends_a, ends_b)
+        links = np.array(a)[np.searchsorted(ends_a, ends)] * PAIR + np.array(b)[np.searchsorted(ends_b, ends)]
+        after = np.cumsum([len(word.encode()) for word in words])
+        counts = np.stack([np.searchsorted(e, after, side="right") for e in (ends_a, ends_b, ends_a[closed[0] - 1], ends)], axis=1)
+        at = [0, *counts[:, 2].tolist()]
+        return AlignedWords(np.diff(counts, axis=0, prepend=0), [";".join(groups[lo:hi]) for lo, hi in zip(at, at[1:])],
+                            links, np.concatenate([[0], counts[:, 3]]))
+
+    def words(self, words: list[str]) -> AlignedWords:
+        """Align distinct words. One that ends in white space would run into the next, so it stands alone."""
+        apart = [k for k, word in enumerate(words) if word[-1].isspace()]
+        others = [word for word in words if not word[-1].isspace()]
+        found = joined([self._string([words[k]]) for k in apart] + ([self._string(others)] if others else []))
+        place = np.empty(len(words), dtype=np.int64)        # back to the order asked for
+        alone = np.zeros(len(words), dtype=bool)
+        alone[apart] = True
+        place[apart], place[~alone] = np.arange(len(apart)), np.arange(len(apart), len(words))
+        return AlignedWords(found.figures[place], [found.groups[k] for k in place.tolist()],
+                            found.links[ragged(found.first_link, place)],
+                            np.concatenate([[0], np.cumsum(found.figures[place, 3])]))
+
+
+def joined(parts: list[AlignedWords]) -> AlignedWords:
+    """Several lists of words as one."""
+    links = np.concatenate([p.links for p in parts])
+    figures = np.concatenate([p.figures for p in parts])
+    return AlignedWords(figures, [g for p in parts for g in p.groups], links, np.concatenate([[0], np.cumsum(figures[:, 3])]))
+
+
+def ragged(first: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Positions ``first[r]:first[r + 1]`` of all ``rows``, one after the other."""
+    sizes = first[rows + 1] - first[rows]
+    return np.arange(sizes.sum()) + np.repeat(first[rows] - np.cumsum(sizes) + sizes, sizes)
 
 
 def _parts(sizes: list[int], limit: int):
@@ -110,59 +180,48 @@ _ALIGNED = ("doc_id bigint, block bigint, n_a bigint, n_b bigint, n_groups bigin
             "links binary, pairs array<struct<first:int,second:int,links:bigint>>")
 
 
-def _aligned(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
+def _aligned(docs: DataFrame, ranks: dict[bytes, int], pieces: bytes) -> DataFrame:
     """One row per text, and one per block with its distinct pairs in ``pairs``.
 
     ``links`` holds the place of each link's pair in that list.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((byte_level, pieces))     # two vocabulary files
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, pieces))     # two vocabulary files
 
     def encode(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark gives a task one core
-        import sentencepiece
-        import tokenizers
-
-        spec, model = shared.value
-        one = tokenizers.Tokenizer.from_str(spec)
-        one.encode_special_tokens = True
-        two = sentencepiece.SentencePieceProcessor(model_proto=model)
-        bytes_a, bytes_b = byte_level_tokens(spec), piece_tokens(two)
-        size_a, size_b = [*map(len, bytes_a)], [*map(len, bytes_b)]
+        aligner = WordAligner(*shared.value)
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts = ["" if t is None else t for t in batch.column("text").to_pylist()]
+            texts = [t or "" for t in batch.column("text").to_pylist()]
             ids = batch.column("doc_id").cast(pa.int64())
             for low, high in _parts([*map(len, texts)], BLOCK_BYTES):
                 block += 1
-                rows, first, second = [], [], []
-                for lo, hi in _parts([*map(len, texts[low:high])], ENCODE_BYTES):
-                    part = texts[low + lo:low + hi]
-                    encoded = one.encode_batch_fast([f" {t}" for t in part], add_special_tokens=False)
-                    for text, e, b in zip(part, encoded, two.encode(part, num_threads=1)):
-                        a, wanted = e.ids, f" {text}".encode()
-                        if not text or b"".join(map(bytes_a.__getitem__, a)) != wanted \
-                                or b"".join(map(bytes_b.__getitem__, b)) != wanted:
-                            rows.append((0, 0, 0, 0, ""))
-                            continue
-                        groups, left, right = align(a, b, [*accumulate(map(size_a.__getitem__, a))],
-                                                    [*accumulate(map(size_b.__getitem__, b))])
-                        first.append(np.array(left, dtype=np.int64))
-                        second.append(np.array(right, dtype=np.int64))
-                        rows.append((len(a), len(b), len(groups), len(left), hashlib.sha256(";".join(groups).encode()).hexdigest()))
-                links = np.concatenate(first) * PAIR + np.concatenate(second) if first else np.zeros(0, np.int64)
-                pairs, place, times = np.unique(links, return_inverse=True, return_counts=True)
-                cuts = np.cumsum([0, *(r[3] for r in rows)])
-                place = place.astype(np.int32)
-                n = len(rows)
-                columns = [*zip(*rows)]
+                number: dict[str, int] = {}
+                spelled = [[number.setdefault(word, len(number)) for word in _WORD_END.split(f" {text}")] if text else []
+                           for text in texts[low:high]]
+                found = aligner.words([*number]) if number else None
+                pairs, place = np.unique(found.links if number else np.zeros(0, np.int64), return_inverse=True)
+                place, times = place.astype(np.int32), np.zeros(len(pairs), np.int64)
+                figures, digests, links = np.zeros((high - low, 4), np.int64), [], []
+                for row, words in enumerate(spelled):
+                    groups = [*map(found.groups.__getitem__, words)] if words else [""]
+                    if "" in groups:        # no text, or a word that a tokenizer changes
+                        digests.append("")
+                        links.append(b"")
+                        continue
+                    digests.append(hashlib.sha256(";".join(groups).encode()).hexdigest())
+                    words = np.array(words)
+                    figures[row] = found.figures[words].sum(axis=0)
+                    linked = place[ragged(found.first_link, words)]
+                    np.add.at(times, linked, 1)
+                    links.append(linked.tobytes())
+                n = high - low
+                offsets = pa.array([None] * n + [0, len(pairs)], pa.int32())
+                counted = pa.StructArray.from_arrays([pa.array((pairs // PAIR).astype(np.int32)), pa.array((pairs % PAIR).astype(np.int32)),
+                                                      pa.array(times)], ["first", "second", "links"])
                 yield pa.RecordBatch.from_arrays(
                     [pa.concat_arrays([ids.slice(low, n), pa.nulls(1, pa.int64())]), pa.array([block] * (n + 1), pa.int64()),
-                     *(pa.array([*c, None], pa.int64()) for c in columns[:4]), pa.array([*columns[4], None], pa.string()),
-                     pa.array([*(place[x:y].tobytes() for x, y in zip(cuts, cuts[1:])), None], pa.binary()),
-                     pa.ListArray.from_arrays(
-                         pa.array([None] * n + [0, len(pairs)], pa.int32()),
-                         pa.StructArray.from_arrays([pa.array((pairs // PAIR).astype(np.int32)), pa.array((pairs % PAIR).astype(np.int32)),
-                                                     pa.array(times)], ["first", "second", "links"]))],
+                     *(pa.array([*c, None], pa.int64()) for c in figures.T.tolist()), pa.array([*digests, None], pa.string()),
+                     pa.array([*links, None], pa.binary()), pa.ListArray.from_arrays(offsets, counted)],
                     ["doc_id", "block", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links", "pairs"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, _ALIGNED)
@@ -198,11 +257,11 @@ def _weighed(batches):
                                          [*kept.schema.names, "n_best", "count_sum"])
 
 
-def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes) -> tuple[DataFrame, DataFrame]:
+def align_tokens(docs: DataFrame, ranks: dict[bytes, int], pieces: bytes) -> tuple[DataFrame, DataFrame]:
     """Align two tokenizers over all texts: figures per text, and links per pair of ids.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.
-    ``byte_level`` is the JSON text of a byte-level tokenizer, ``pieces`` a
+    ``ranks`` are the merge ranks of a byte-level vocabulary, ``pieces`` is a
     sentence-piece model that puts a space before each text; the first one
     gets that space added. Strings of special tokens are plain text.
 
@@ -220,15 +279,15 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes) -> tuple[DataF
     """
     spark = docs.sparkSession
     path = f"{checkpoint_root(spark)}/aligned-{run_id()}"
-    _aligned(docs, byte_level, pieces).write.parquet(path)
+    _aligned(docs, ranks, pieces).write.parquet(path)
     aligned = spark.read.schema(_ALIGNED).parquet(path)
     asked = (aligned.where("pairs IS NOT NULL").select("block", F.posexplode("pairs").alias("place", "pair"))
              .select("block", "place", "pair.*"))
-    counts = asked.groupBy("first", "second").agg(F.sum("links").alias("count"))
+    counts = asked.groupBy("first", "second").agg(F.sum("links").alias("count")).where("count > 0")
     # One row per id of a vocabulary, so small enough for every task.
     most = F.broadcast(counts.groupBy("second").agg(F.max("count").alias("most")))
     table = counts.join(most, "second").select("first", "second", "count", (F.col("count") == F.col("most")).alias("best"))
-    answers = asked.drop("links").join(table, ["first", "second"]).select("block", "place", "count", "best")
+    answers = asked.drop("links").join(table, ["first", "second"], "left").select("block", "place", "count", "best")
     texts = aligned.where("links IS NOT NULL").drop("pairs").withColumn("place", F.lit(-1))
     # Within a block the counts, in their order, then the texts.
     rows = (answers.unionByName(texts, allowMissingColumns=True)
@@ -247,7 +306,7 @@ def aligned_documents(spark: SparkSession, root: str, folder: str | None = None)
     ``folder`` holds their files and defaults to the one that ``TOKENIZER_DIR`` names.
     """
     folder = folder or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as spec, \
-            open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as model:
-        figures, _ = align_tokens(spark.read.parquet(f"{root}/documents.parquet"), spec.read(), model.read())
-    return figures
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as model:
+        pieces = model.read()
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return align_tokens(docs, read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")), pieces)[0]

@@ -9,15 +9,14 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from cartwheel.llm import token_alignment
+from cartwheel.llm import token_alignment, token_counts
 
 
 @pytest.fixture(scope="module")
 def files():
     folder = os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as spec, \
-            open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as model:
-        return spec.read(), model.read()
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as model:
+        return token_counts.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")), model.read()
 
 
 def spans(tokens):
@@ -26,10 +25,10 @@ def spans(tokens):
 
 
 def by_definition(texts, files):
-    one = tokenizers.Tokenizer.from_str(files[0])
+    one = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     one.encode_special_tokens = True
     two = sentencepiece.SentencePieceProcessor(model_proto=files[1])
-    first, second = token_alignment.byte_level_tokens(files[0]), token_alignment.piece_tokens(two)
+    first, second = {i: token for token, i in files[0].items()}, token_alignment.piece_tokens(two)
     found, count = [], Counter()
     for text in texts:
         a, b = (one.encode(" " + text, add_special_tokens=False).ids, two.encode(text)) if text else ([], [])
@@ -55,11 +54,10 @@ def by_definition(texts, files):
 
 def test_alignment_equals_all_pairs_of_tokens(spark, files, monkeypatch):
     rng = np.random.default_rng(5)
-    words = ["the", "unbelievable", "Straße", "naïve", "日本語", "🙂", "re-tokenised!!", "1234567", "x", "<|endoftext|>", "<s>", "<0x41>", "  ", "\n\n\t"]
-    texts = [None, "", " ", "a▁b", "\x00\x01", *(" ".join(rng.choice(words, int(rng.integers(1, 60)))) for _ in range(80)), "aaa" * 500]
-    texts += texts[7:9]
+    words = ["the", "unbelievable", "Straße", "naïve", "日本語", "🙂", "re-tokenised!!", "1234567", "x", "<|endoftext|>", "<s>", "<0x41>", "  ", "\n\n\t", "\n ", "a\u00a0", "\u3000"]
+    texts = [None, "", " ", "a▁b", "   lead", "end  ", "\x00\x01", *(" ".join(rng.choice(words, int(rng.integers(1, 60)))) for _ in range(80)), "aaa" * 500]
+    texts += texts[9:11]
     monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 2_000)
-    monkeypatch.setattr(token_alignment, "ENCODE_BYTES", 500)
     docs = spark.createDataFrame([(i if i != 6 else None, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, block int")
     figures, table = token_alignment.align_tokens(docs.repartition(3), *files)
     want, count = by_definition(texts, files)
@@ -67,3 +65,15 @@ def test_alignment_equals_all_pairs_of_tokens(spark, files, monkeypatch):
     assert len(got) == len(texts) and got == {i if i != 6 else None: w for i, w in enumerate(want)}
     assert {(r["first"], r["second"]): r["count"] for r in table.collect()} == count
     assert token_alignment.align_tokens(docs.limit(0), *files)[0].count() == 0
+
+
+def test_long_stretches_and_irregular_groups():
+    ends_a, ends_b, at, want = [], [], 0, []
+    for n in [0, 1, 2, 3, 4, 5, 7, 8, 15, 16, 40, 100]:
+        for _ in range(n):      # one to one
+            at += 3
+            ends_a, ends_b = ends_a + [at], ends_b + [at]
+            want.append((len(ends_a), len(ends_b)))
+        ends_a, ends_b, at = ends_a + [at + 1, at + 5], ends_b + [at + 2, at + 3, at + 5], at + 5
+        want.append((len(ends_a), len(ends_b)))
+    assert [*zip(*token_alignment.align(ends_a, ends_b))] == want
