@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.common import mean_half_up, money, on_dates, ratio
+from cartwheel.functions.common import mean_half_up, money, ratio
 from cartwheel.operators.baskets import basket_elements, basket_size, line_revenue, with_basket
 from cartwheel.operators.cleaning import lower_ids
 from cartwheel.operators.dims import customer_attributes, product_attributes, unambiguous
+from cartwheel.operators.following import with_next
 from cartwheel.operators.ranking import ntile_of, rank_within_groups
 from cartwheel.plans import inputs
 from cartwheel.sources.exports import BOOKINGS, read_export
@@ -439,7 +440,8 @@ def shipment_distance_from_home(spark: SparkSession, root: str) -> DataFrame:
     from cartwheel.operators.ranking import lower_median
 
     cols = ["home_location_lat", "home_location_long", "home_location"]
-    homes = customer_attributes(inputs.customers(spark, root), cols, compare=cols) \
+    # Only the coordinates must agree over a customer's rows.
+    homes = customer_attributes(inputs.customers(spark, root), cols, compare=cols[:2]) \
         .where(F.col("home_location_lat").isNotNull() & F.col("home_location_long").isNotNull())
     orders = inputs.bookings(spark, root).where(F.col("shipment_location_lat").isNotNull() &
                                                F.col("shipment_location_long").isNotNull())
@@ -456,8 +458,35 @@ def shipment_distance_from_home(spark: SparkSession, root: str) -> DataFrame:
             .select("home_location", "orders", F.col("median").alias("median_km"), "mean_km", "share_over_50km"))
 
 
-def on_date_range(df: DataFrame, col: str, first=None, last=None) -> DataFrame:
-    return df.where(on_dates(F.col(col), first, last))
+def payment_recovery(orders: DataFrame, within_hours: int = 168) -> DataFrame:
+    """What failed payments cost per method, and how much customers order again in time.
+
+    A failed order is recovered when its customer has a successful one created
+    later, at most ``within_hours`` after it; equal times don't count, and one
+    success may recover several failed orders. Orders without a customer or a
+    time are left out, missing amounts count 0.
+    """
+    orders = orders.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+    # One row per customer and moment: what happens at the same time can't recover anything.
+    moments = orders.groupBy("customer_id", "created_at").agg(
+        F.max(F.when(_success(), F.col("created_at"))).alias("success"), F.count_if(_status("Failed")).alias("failures"))
+    next_success = with_next(moments, ["customer_id"], ["created_at"], "success", "next_success").where("failures > 0")
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    failed = (orders.where(_status("Failed")).select("customer_id", "created_at", "payment_method", "total_amount")
+              .join(next_success.select("customer_id", "created_at", "next_success"), ["customer_id", "created_at"])
+              .withColumn("hours", (micros("next_success") - micros("created_at")) / 3.6e9))
+    recovered = F.coalesce(F.col("hours") <= within_hours, F.lit(False))
+    lost = F.when(~recovered, F.col("total_amount"))
+    return failed.groupBy("payment_method").agg(
+        F.count(F.lit(1)).alias("failed_orders"), F.count_if(recovered).alias("recovered_orders"),
+        money(F.coalesce(F.sum("total_amount"), F.lit(0))).alias("failed_amount"),
+        money(F.coalesce(F.sum(lost), F.lit(0))).alias("lost_amount"),
+        F.avg(F.when(recovered, F.col("hours"))).alias("mean_hours_to_recovery"))
+
+
+def failed_payment_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue lost to failed payments and won back within seven days, per payment method."""
+    return payment_recovery(inputs.bookings(spark, root))
 
 
 # -- revenue over time -----------------------------------------------------------------

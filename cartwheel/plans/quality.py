@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.common import as_date, in_period, is_uuid, on_dates
+from cartwheel.functions.common import PERIOD_END, PERIOD_START, as_date, in_period, is_uuid, on_dates
 from cartwheel.functions.literals import canonical_json, json_kind, normalize_list_text, normalize_object_text
 from cartwheel.operators.baskets import basket_elements, element_typed
+from cartwheel.plans import inputs
 from cartwheel.sources.exports import BOOKINGS, CLICKS, CUSTOMERS, EXPORTS, PRODUCTS, export_path, read_export
 
 
@@ -268,3 +269,35 @@ def check_tables_exist(spark: SparkSession, warehouse: str, names) -> DataFrame:
 
     missing = [n for n in names if not table_exists(spark, warehouse, n)]
     return spark.createDataFrame([(n,) for n in missing], "table_name string")
+
+
+def volume_anomalies(measures: DataFrame) -> DataFrame:
+    """Compare each date's value with the same weekday of the four weeks before.
+
+    ``measures`` has ``data_date``, ``measure`` and ``value``, one row for
+    every date of a period; a null value counts 0. ``expected`` is the median of the four
+    earlier values (mean of the middle two), unknown for the first four weeks.
+    A value under half of it is ``low``, one over twice of it ``high``.
+    """
+    filled = measures.withColumn("value", F.coalesce("value", F.lit(0)).cast("decimal(38,2)"))
+    by_date = Window.partitionBy("measure").orderBy("data_date")
+    earlier = F.array_sort(F.array(*[F.lag("value", 7 * week).over(by_date) for week in (1, 2, 3, 4)]))
+    known = filled.withColumn("_earlier", earlier)
+    # Nulls sort last, so the fourth value is missing whenever any is.
+    expected = F.when(F.col("_earlier")[3].isNotNull(), (F.col("_earlier")[1] + F.col("_earlier")[2]) / 2).cast("decimal(38,2)")
+    known = known.withColumn("expected", expected)
+    status = (F.when(F.col("expected").isNull(), "no baseline").when(2 * F.col("value") < F.col("expected"), "low")
+              .when(F.col("value") > 2 * F.col("expected"), "high").otherwise("normal"))
+    return known.select("data_date", "measure", "value", "expected", status.alias("status"))
+
+
+def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Dates of the main period on which orders, revenue or clicks are far from usual."""
+    first, last = PERIOD_START.date(), PERIOD_END.date() - dt.timedelta(days=1)
+    orders = inputs.bookings(spark, root, first, last).groupBy(F.to_date("created_at").alias("data_date")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.when(F.col("payment_status") == "Success", F.col("total_amount"))).alias("revenue"))
+    clicks = inputs.clicks(spark, root, first, last).groupBy(F.to_date("event_time").alias("data_date")).agg(
+        F.count(F.lit(1)).alias("clicks"))
+    by_day = (date_spine(spark, first, last).join(orders, "data_date", "left").join(clicks, "data_date", "left")
+              .unpivot("data_date", ["orders", "revenue", "clicks"], "measure", "value"))
+    return volume_anomalies(by_day)
