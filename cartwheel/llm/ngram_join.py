@@ -31,6 +31,7 @@ from pyspark.sql.types import LongType, StructType
 from cartwheel.functions import ship_with_tasks
 from cartwheel.llm.groups import in_blocks, key_groups
 from cartwheel.llm.links import components, saved
+from cartwheel.llm.repeats import may_repeat, repeated_codes
 from cartwheel.llm.words import distinct, mix, signed, split_words, text_slices, window_hashes
 
 ship_with_tasks(__name__)
@@ -257,23 +258,33 @@ def _bitmaps(column: np.ndarray) -> list[np.ndarray]:
 
 def _possible_links(classes: DataFrame, min_percent: int) -> DataFrame:
     """Links between classes that share a rare shingle and whose bitmaps allow a link."""
-    listed = classes.select("doc_id", F.explode("rare").alias("shingle"))
-    shared = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    def codes_of(batch):
+        return batch.column("rare").flatten().to_numpy().view(np.uint64)
+
+    repeated = classes.sparkSession.sparkContext.broadcast(repeated_codes(classes.select("rare"), codes_of))
+
+    def list_shared(batches):
+        for batch in batches:
+            codes = codes_of(batch)
+            rows = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column("rare")).to_numpy())
+            kept = may_repeat(repeated.value, codes)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows[kept])), pa.array(signed(codes[kept]))],
+                                             ["doc_id", "shingle"])
+
+    listed = classes.select("doc_id", "rare").mapInArrow(list_shared, "doc_id bigint, shingle bigint")
+    # Many shingles are shared by the very same documents; one of them is enough to compare these.
+    member = F.xxhash64("doc_id")
+    shared = (listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(member).alias("one"),
+                                            F.bit_xor(F.xxhash64(member, F.lit(1))).alias("two")).where("members > 1")
+              .groupBy("members", "one", "two").agg(F.min("shingle").alias("shingle")).select("shingle", "members"))
     members = listed.join(shared, "shingle").join(classes.select("doc_id", "size", "bits"), "doc_id")
     members = in_blocks(members, "doc_id", "members")
     keys = ["shingle", "block", "other"]
 
     def walk(batches):
-        seen: set[bytes] = set()
         a, b = [], []
         for group in key_groups(batches, keys):
             ids = group["doc_id"]
-            same = ids.tobytes()
-            if same in seen:        # many shingles are shared by the very same documents
-                continue
-            if len(seen) > 200_000:
-                seen.clear()
-            seen.add(same)
             side = group["side"] if group["block"][0] != group["other"][0] else None
             for p, q in connect(group["size"], _bitmaps(group["bits"]), min_percent, side):
                 a.append(int(ids[p]))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import ship_with_tasks
 from cartwheel.llm.links import saved
+from cartwheel.llm.repeats import may_repeat, repeated_codes
 from cartwheel.llm.words import distinct, mix, signed, split_words, text_slices, window_hashes
 
 ship_with_tasks(__name__)
@@ -79,23 +80,32 @@ def _prints(texts: DataFrame, base: int) -> DataFrame:
     return saved(texts.mapInArrow(describe, "doc_id bigint, text_key bigint, n_words bigint, low bigint, high bigint"))
 
 
+def _batch_seeds(batch: pa.RecordBatch, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and code of the chosen seed windows, each once per text."""
+    rows, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for row, _, _, seeds in _document_windows(batch, base):
+        if len(seeds):
+            codes.append(distinct(seeds))
+            rows.append(np.full(len(codes[-1]), row))
+    return np.concatenate(rows), np.concatenate(codes)
+
+
 def _seeds(texts: DataFrame, base: int) -> DataFrame:
-    """The chosen seed windows of every text, each once: ``doc_id``, ``text_key``, ``code``."""
+    """The chosen seed windows that may be shared: ``doc_id``, ``text_key``, ``code``."""
+    known = texts.where("doc_id IS NOT NULL")
+    repeated = repeated_codes(known.select("text"), lambda batch: _batch_seeds(batch, base)[1])
+    shared = texts.sparkSession.sparkContext.broadcast(repeated)
 
     def choose(batches):
         for batch in batches:
             ids, keys = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("text_key").to_numpy()
-            rows, codes = [], []
-            for row, _, _, seeds in _document_windows(batch, base):
-                if len(seeds):
-                    codes.append(distinct(seeds))
-                    rows.append(np.full(len(codes[-1]), row))
-            rows = np.concatenate(rows) if rows else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[rows].astype(np.int64)), pa.array(keys[rows]),
-                 pa.array(signed(np.concatenate(codes)) if codes else np.zeros(0, np.int64))], ["doc_id", "text_key", "code"])
+            rows, codes = _batch_seeds(batch, base)
+            kept = may_repeat(shared.value, codes)      # most seeds occur once and are dropped unsent
+            rows, codes = rows[kept], codes[kept]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[rows].astype(np.int64)), pa.array(keys[rows]), pa.array(signed(codes))],
+                                             ["doc_id", "text_key", "code"])
 
-    return texts.where("doc_id IS NOT NULL").mapInArrow(choose, "doc_id bigint, text_key bigint, code bigint")
+    return known.mapInArrow(choose, "doc_id bigint, text_key bigint, code bigint")
 
 
 def _repeated(windows: DataFrame) -> DataFrame:
