@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from cartwheel.functions import ship_with_tasks
 from cartwheel.llm.groups import in_blocks, key_groups
 from cartwheel.llm.links import components, saved
+from cartwheel.llm.samples import about
 
 ship_with_tasks(__name__)
 
-SAMPLE_ROWS = 20_000     # vectors that k-means is fitted on, at most
+SAMPLE_ROWS = 20_000     # vectors that k-means is fitted on, about
 ROWS_PER_CELL = 4_000
 MOST_CELLS = 1_024
 CHUNK = 512
@@ -150,7 +151,7 @@ def embedding_groups(vectors: DataFrame, least_cosine: float = 0.98) -> DataFram
     distinct = saved(valid.groupBy("label", "unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
                      .select("vec_id", "label", "unit", "copies"))
     total = distinct.count()
-    sample = [r["unit"] for r in distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("unit").collect()]
+    sample = [r["unit"] for r in about(distinct, SAMPLE_ROWS, "vec_id").orderBy("vec_id").select("unit").collect()]
     sample = [u for u in sample if len(u) == len(sample[0])]
     cells = max(1, min(MOST_CELLS, total // ROWS_PER_CELL, len(sample)))
     centroids = spherical_kmeans(_matrix(sample), cells) if sample else np.ones((1, 1))

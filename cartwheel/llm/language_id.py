@@ -10,11 +10,11 @@ backpropagation through time on a bounded sample.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import ship_with_tasks
@@ -22,9 +22,10 @@ from cartwheel.llm.words import text_slices
 
 ship_with_tasks(__name__)
 
-TRAINING_ROWS = 4_000   # documents that the network is trained on, at most
-TRAINING_BYTES = 4_096  # of each, from its middle
+TRAINING_ROWS = 4_000   # documents that the network is trained on, about
+TRAINING_PIECES = 64    # of each, drawn from its whole text
 PIECE = 64              # bytes read in one go; 0 fills up the last piece
+PIECES_AT_ONCE = 4_096  # bounds the memory that a long text needs
 STATES = 8              # per direction
 UNKNOWN = "und"
 
@@ -134,22 +135,29 @@ def train(pieces: np.ndarray, targets: np.ndarray, languages: list[str], steps:
 
 
 def learn_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Train on at most ``rows`` documents with ``text`` and ``lang``, chosen by a hash.
+    """Train on about ``rows`` documents with ``text`` and ``lang``, chosen by a hash.
 
-    Every language that occurs in the sample is learned. With none, the model
-    calls every text unknown.
+    Every language gets an equal part of the sample, so rare ones are learned
+    too. Of each document some short pieces are read, spread over its whole
+    text. With no language known, the model calls every text unknown.
     """
     known = docs.where("lang IS NOT NULL AND length(text) > 0").select("doc_id", "text", "lang")
-    middle = F.expr(f"substring(text, greatest(1, cast((length(text) - {TRAINING_BYTES}) / 2 AS int)), {TRAINING_BYTES})")
-    sample = known.orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(rows).select("lang", middle.alias("text")).collect()
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    part = counts.select(F.col("lang").alias("_lang"), (F.lit(rows) / F.count(F.lit(1)).over(Window.partitionBy()) / F.col("n")).alias("share"))
+    chance = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 34) / (1 << 30)
+    chosen = known.join(F.broadcast(part), F.col("lang") == F.col("_lang")).where(chance < F.col("share"))     # one row per language
+    # As many pieces as the text has, at most; each starts somewhere in its own stretch.
+    drawn = F.expr(f"""transform(sequence(0, least({TRAINING_PIECES}, (length(text) + {PIECE - 1}) div {PIECE}) - 1), i -> substring(text,
+        cast(1 + i * length(text) div least({TRAINING_PIECES}, (length(text) + {PIECE - 1}) div {PIECE}) AS int), {PIECE}))""")
+    sample = chosen.select("doc_id", "lang", drawn.alias("pieces")).collect()
+    sample.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["pieces"]))
     languages = sorted({r["lang"] for r in sample})
     pieces, targets = [], []
     for row in sample:
-        data = np.frombuffer(row["text"].encode("utf-8"), dtype=np.uint8)
-        data = np.concatenate([data, np.zeros(-len(data) % PIECE, dtype=np.uint8)]).reshape(-1, PIECE)
-        pieces.append(data)
+        data = [np.frombuffer(text.encode("utf-8")[:PIECE].ljust(PIECE, b"\0"), dtype=np.uint8) for text in row["pieces"]]
+        pieces += data
         targets += [languages.index(row["lang"])] * len(data)
-    text = np.concatenate(pieces) if pieces else np.zeros((0, PIECE), np.uint8)
+    text = np.stack(pieces) if pieces else np.zeros((0, PIECE), np.uint8)
     return train(text, np.array(targets, dtype=np.int64), languages)
 
 
@@ -159,10 +167,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text is read. A text that is null or has no letter is ``und``
     with score 0. One row per input row; an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, so that workers need not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(astuple(model))
 
     def identify(batches):
-        own = shared.value
+        languages, forward, backward, output = shared.value
+        own = LanguageModel(languages, Layer(*forward), Layer(*backward), output)
         for batch in batches:
             texts = batch.column("text")
             found, scores = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
@@ -175,10 +185,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 pieces = np.ascontiguousarray(padded.reshape(-1, PIECE).T)
                 if not own.languages or not pieces.size:
                     continue
-                labels = own.positions(own.read(pieces))
-                labels *= (pieces != 0)[:, None]
                 sums = np.zeros((len(own.languages), pieces.shape[1] + 1))
-                np.cumsum(labels.sum(axis=0), axis=1, dtype=np.float64, out=sums[:, 1:])
+                for lo in range(0, pieces.shape[1], PIECES_AT_ONCE):
+                    some = np.ascontiguousarray(pieces[:, lo:lo + PIECES_AT_ONCE])
+                    labels = own.positions(own.read(some))
+                    labels *= (some != 0)[:, None]
+                    sums[:, lo + 1:lo + 1 + some.shape[1]] = labels.sum(axis=0)
+                np.cumsum(sums, axis=1, out=sums)
                 for i in np.flatnonzero(sizes).tolist():
                     pooled = sums[:, first[i + 1]] - sums[:, first[i]]
                     if pooled.sum() > 0 and any(map(str.isalpha, texts[part.first + i].as_py())):

@@ -392,10 +392,11 @@ def one_per_group(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
     columns of ``docs`` are returned unchanged.
     """
     groups = saved(_grouped(docs, shingle_words, min_percent))
-    ids = groups.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max(F.col("component_id") != F.col("doc_id")).alias("_copy"), F.count(F.lit(1)).alias("_rows"))
-    dropped, repeated = ids.where("_copy").select("_id"), ids.where("NOT _copy AND _rows > 1").select("_id")
-    same_id = docs["doc_id"] == F.col("_id")
+    other_id = max(docs.columns, key=len) + "_"     # a name that no column has
+    ids = groups.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias(other_id)).agg(
+        F.max(F.col("component_id") != F.col("doc_id")).alias("copy"), F.count(F.lit(1)).alias("n"))
+    dropped, repeated = ids.where("copy").select(other_id), ids.where("NOT copy AND n > 1").select(other_id)
+    same_id = docs["doc_id"] == F.col(other_id)
     if repeated.isEmpty() and groups.where("doc_id IS NULL").isEmpty():
         return docs.join(dropped, same_id, "left_anti")
     once = docs.where(docs["doc_id"].isNotNull()).join(dropped.union(repeated), same_id, "left_anti")

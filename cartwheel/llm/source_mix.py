@@ -87,29 +87,29 @@ def mix_sources(docs: DataFrame, weights: list[float], budget: float = 1.5, most
     returned with, in ``mix``, a struct of ``size`` (words), ``source_size``,
     ``target`` (words to take from its source) and ``copies`` (0 or more, at
     most ``most_repeats`` for whole numbers). The choice depends only on ids,
-    texts and sizes, so reruns agree.
+    texts and sizes, so reruns agree. ``docs`` must have no column ``mix``.
 
     Null sources form one source, null texts have no words, rows without an id
     are placed by their text. Equal rows share one place and are taken alike.
     An empty table gives an empty result.
     """
     place = F.shiftrightunsigned(F.xxhash64("doc_id", F.xxhash64("text")), 64 - LEVELS * LEVEL_BITS)
-    placed = docs.withColumn("_size", word_count(F.col("text"))).withColumn("_place", place)
+    placed = docs.select(F.struct("*").alias("_doc"), "source", word_count(F.col("text")).alias("_size"), place.alias("_place"))
     places = saved(placed.select("source", F.col("_size").alias("size"), F.col("_place").alias("place")))
     sizes = places.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = _thresholds(places, source_targets(sizes, weights, budget, most_repeats))
     plan = plan.select(F.struct("*").alias("_plan"))
     copies = F.col("_plan.copies") + (F.col("_place") < F.col("_plan.limit")).cast("int")
     return (placed.join(plan, placed["source"].eqNullSafe(F.col("_plan.source")))
-            .select(*[placed[c] for c in docs.columns],
-                    F.struct(F.col("_size").alias("size"), "_plan.source_size", "_plan.target", copies.alias("copies"))
+            .select("_doc.*", F.struct(F.col("_size").alias("size"), "_plan.source_size", "_plan.target", copies.alias("copies"))
                     .alias("mix")))
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], budget: float = 1.5, most_repeats: float = 2.0) -> DataFrame:
     """The mix itself: each document as often as it is taken, columns unchanged."""
-    mixed = mix_sources(docs, weights, budget, most_repeats).where("mix.copies > 0")
-    return mixed.withColumn("mix", F.explode(F.sequence(F.lit(1), "mix.copies"))).drop("mix")
+    packed = docs.select("doc_id", "text", "source", F.struct("*").alias("doc"))
+    mixed = mix_sources(packed, weights, budget, most_repeats).where("mix.copies > 0")
+    return mixed.select("doc", F.explode(F.sequence(F.lit(1), "mix.copies"))).select("doc.*")
 
 
 def weighted_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ languages may need different cuts, thresholds are also calibrated by language.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -199,10 +199,11 @@ def score_toxicity(docs: DataFrame, model: TextClassifier) -> DataFrame:
     Only the text is read. Null, empty and wordless texts get the score of an
     empty text. An empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, so that workers need not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(astuple(model))
 
     def score(batches):
-        own = shared.value
+        own = TextClassifier(*shared.value)
         for batch in batches:
             raw = np.zeros(batch.num_rows)
             for row, buckets in word_buckets(batch.column("text")):

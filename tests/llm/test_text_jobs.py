@@ -284,3 +284,45 @@ def test_pipeline_stages_keep_clean_documents(spark, data_dir):
     assert set(docs.columns) < set(placed.columns) and placed.count() > docs.count() / 2
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(0), root).columns == docs.columns, name
+
+
+def test_columns_of_any_name_keep_their_values(spark):
+    names = ["_id", "_size", "_place", "_copy", "mix", "size", "doc", "rank", "_doc", "copies"]
+    text = lambda i: " ".join(WORDS[(i * 7 + k * (1 + i % 5)) % len(WORDS)] for k in range(40))
+    frame = spark.createDataFrame([(i, text(i), f"s{i % 2}", *[f"{n}{i}" for n in names]) for i in range(30)],
+                                  f"doc_id bigint, text string, source string, {', '.join(f'{n} string' for n in names)}")
+    rows = set(map(tuple, frame.collect()))
+    for kept in (ngram_join.one_per_group(frame), source_mix.mixed_documents(frame, [1, 2])):
+        got = set(map(tuple, kept.collect()))
+        assert kept.columns == frame.columns and got and got <= rows
+
+
+def test_pipeline_drops_toxic_copied_and_leaked_documents(spark, tmp_path):
+    import corpus_pipeline
+
+    # Made-up prose; an invented word stands for insults, and one benchmark question is planted.
+    rng = np.random.default_rng(11)
+    prose = lambda n: [WORDS[i] + WORDS[j] for i, j in rng.integers(0, len(WORDS), (n, 2))]
+    question = " ".join(prose(25))
+    rows = []
+    for i in range(900):
+        words = prose(60)
+        if i % 4 == 0:
+            words[i % 60] = "blorgh"
+        rows.append([i, " ".join(words), "en", f"s{i % 3}", "mine"])
+    rows[501][1] = rows[401][1] + " again"
+    rows[503][1] += " " + question
+    schema = "doc_id bigint, text string, lang string, source string, shard string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, question)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+        kept[name] = {r["doc_id"] for r in docs.select("doc_id").collect()}
+    toxic = set(range(0, 900, 4))
+    assert len(kept["toxicity"] & toxic) < 5 and len(kept["toxicity"]) > 640
+    assert kept["toxicity"] - kept["near_copies"] == {501} and kept["near_copies"] - kept["benchmark_leaks"] == {503}
+    placed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    assert placed.count() == docs.count() and {r["shard"] for r in placed.select("shard").distinct().collect()} == set(range(16))
