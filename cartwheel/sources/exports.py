@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 BOOKINGS = "bookings"
 CLICKS = "click_stream"
@@ -19,6 +19,22 @@ PRODUCTS = "product_catalog"
 CUSTOMERS = "shop_customers"
 EXPORTS = (PRODUCTS, CUSTOMERS, BOOKINGS, CLICKS)
 
+# Columns of the exports, for files that don't carry types.
+EXPORT_DDL = {
+    PRODUCTS: "id bigint, gender string, masterCategory string, subCategory string, articleType string, baseColour string, "
+              "season string, year int, usage string, productDisplayName string",
+    CUSTOMERS: "customer_id bigint, first_name string, last_name string, username string, email string, gender string, "
+               "birthdate date, device_type string, device_id string, device_version string, "
+               "home_location_lat decimal(18,15), home_location_long decimal(18,15), home_location string, "
+               "home_country string, first_join_date date",
+    BOOKINGS: "created_at timestamp_ntz, customer_id bigint, booking_id string, session_id string, product_metadata string, "
+              "payment_method string, payment_status string, promo_amount bigint, promo_code string, shipment_fee bigint, "
+              "shipment_date_limit timestamp_ntz, shipment_location_lat decimal(18,15), shipment_location_long decimal(18,15), "
+              "total_amount bigint",
+    CLICKS: "session_id string, event_name string, event_time timestamp_ntz, event_id string, traffic_source string, "
+            "event_metadata string",
+}
+
 
 def export_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -57,12 +73,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
     quoted empty one is empty text. ``null_values`` lists further texts that
     mean null in text columns.
     """
-    df = (spark.read.schema(schema)
-          .option("header", True).option("escape", '"').option("quote", '"')
-          .option("multiLine", True).option("enforceSchema", False)
-          .option("nullValue", NO_CELL_TEXT)
-          .option("mode", "FAILFAST")
-          .csv(path))
+    reader = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
+              .option("multiLine", True).option("enforceSchema", False)
+              .option("nullValue", NO_CELL_TEXT).option("mode", "FAILFAST"))
+    header = reader.csv(path).columns
+    types = {f.name: f.dataType for f in schema}
+    in_file_order = StructType([StructField(c, types.get(c, StringType())) for c in header])
+    df = reader.schema(in_file_order).csv(path).select(*schema.names)
     extra = [v for v in null_values if v]
     if extra:
         string_cols = [f.name for f in schema.fields if f.dataType.typeName() == "string"]

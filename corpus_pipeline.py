@@ -35,8 +35,12 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add ``shard`` and ``slot``: 16 shards of nearly equal bytes."""
-    return sharding.assign_shards(docs, 16).select("doc.*", "size", "shard", "slot")
+    """Add ``size``, ``shard`` and ``slot``: 16 shards of nearly equal bytes.
+
+    Columns of these names that the documents already had are replaced.
+    """
+    added = ["size", "shard", "slot"]
+    return sharding.assign_shards(docs, 16).select(*[f"doc.`{c}`" for c in docs.columns if c not in added], *added)
 
 
 STAGES = [
