@@ -23,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -37,11 +38,20 @@ from cartwheel.session import checkpoint_root, run_id
 
 ship_with_tasks(__name__)
 
-BLOCK_BYTES = 1 << 24     # text whose pairs are numbered together, about
+BLOCK_BYTES = 1 << 23     # text whose pairs are numbered together, about
+STRING_WORDS = 10_000     # distinct words strung together
 PAIR = 1 << 32            # a pair of ids as one number: first * PAIR + second
 
 
 _WORD_END = re.compile(r"(?<=\S)(?= )")
+_SPACES = re.compile(r"\s ")
+
+
+def words_of(text: str) -> list[str]:
+    """A text cut before each space that follows a word; these spaces are left out."""
+    if _SPACES.search(text) or text[:1] == " ":
+        return [part[1:] for part in _WORD_END.split(f" {text}")]
+    return text.split(" ")
 
 
 def piece_tokens(model) -> list[bytes]:
@@ -109,6 +119,7 @@ class WordAligner:
         self.size_a[[*ranks.values()]] = [*map(len, ranks)]
         self.size_b = np.array([*map(len, self.pieces)])
         self.text = [*map(str, range(max(len(self.size_a), len(self.size_b))))]
+        self.opening = [f"{i}|" for i in self.text]
 
     def _string(self, words: list[str]) -> AlignedWords:
         """Align words that can stand behind each other."""
@@ -123,14 +134,16 @@ class WordAligner:
         ends_a = np.cumsum(self.size_a[a])
         closed = np.array(align(ends_a.tolist(), np.cumsum(self.size_b[b]).tolist()))
         opened = np.concatenate([np.zeros((2, 1), np.int64), closed[:, :-1]], axis=1)
-        text, groups = self.text.__getitem__, []
-        for lo, hi, low, high in zip(*opened[:1].tolist(), *closed[:1].tolist(), *opened[1:].tolist(), *closed[1:].tolist()):
-            groups.append(f"{a[lo]}|{b[low]}" if hi - lo == high - low == 1
-                          else f"{','.join(map(text, a[lo:hi]))}|{','.join(map(text, b[low:high]))}")
+        text = self.text.__getitem__
+        ids_a, ids_b = np.array(a), np.array(b)
+        groups = [*map(add, map(self.opening.__getitem__, ids_a[opened[0]].tolist()), map(text, ids_b[opened[1]].tolist()))]
+        irregular = np.flatnonzero((closed - opened).sum(axis=0) > 2)       # the others match one to one
+        for k, lo, low, hi, high in zip(irregular.tolist(), *opened[:, irregular].tolist(), *closed[:, irregular].tolist()):
+            groups[k] = f"{','.join(map(text, a[lo:hi]))}|{','.join(map(text, b[low:high]))}"
         # Every end of a token closes a link, common ends close one.
         ends_b = np.cumsum(self.size_b[b])
         ends = np.union1d(ends_a, ends_b)
-        links = np.array(a)[np.searchsorted(ends_a, ends)] * PAIR + np.array(b)[np.searchsorted(ends_b, ends)]
+        links = ids_a[np.searchsorted(ends_a, ends)] * PAIR + ids_b[np.searchsorted(ends_b, ends)]
         after = np.cumsum([len(word.encode()) for word in words])
         counts = np.stack([np.searchsorted(e, after, side="right") for e in (ends_a, ends_b, ends_a[closed[0] - 1], ends)], axis=1)
         at = [0, *counts[:, 2].tolist()]
@@ -141,7 +154,8 @@ class WordAligner:
         """Align distinct words. One that ends in white space would run into the next, so it stands alone."""
         apart = [k for k, word in enumerate(words) if word[-1].isspace()]
         others = [word for word in words if not word[-1].isspace()]
-        found = joined([self._string([words[k]]) for k in apart] + ([self._string(others)] if others else []))
+        strings = [others[lo:lo + STRING_WORDS] for lo in range(0, len(others), STRING_WORDS)]
+        found = joined([self._string([words[k]]) for k in apart] + [*map(self._string, strings)])
         place = np.empty(len(words), dtype=np.int64)        # back to the order asked for
         alone = np.zeros(len(words), dtype=bool)
         alone[apart] = True
@@ -196,9 +210,9 @@ def _aligned(docs: DataFrame, ranks: dict[bytes, int], pieces: bytes) -> DataFra
             for low, high in _parts([*map(len, texts)], BLOCK_BYTES):
                 block += 1
                 number: dict[str, int] = {}
-                spelled = [[number.setdefault(word, len(number)) for word in _WORD_END.split(f" {text}")] if text else []
+                spelled = [[number.setdefault(word, len(number)) for word in words_of(text)] if text else []
                            for text in texts[low:high]]
-                found = aligner.words([*number]) if number else None
+                found = aligner.words([f" {word}" for word in number]) if number else None
                 pairs, place = np.unique(found.links if number else np.zeros(0, np.int64), return_inverse=True)
                 place, times = place.astype(np.int32), np.zeros(len(pairs), np.int64)
                 figures, digests, links = np.zeros((high - low, 4), np.int64), [], []
