@@ -31,7 +31,7 @@ from pyspark.sql.types import LongType, StructType
 from cartwheel.functions import ship_with_tasks
 from cartwheel.llm.groups import in_blocks, key_groups
 from cartwheel.llm.links import components, saved
-from cartwheel.llm.repeats import may_repeat, repeated_codes
+from cartwheel.llm.repeats import may_repeat, repeated_codes, split_by_ids
 from cartwheel.llm.words import distinct, mix, signed, split_words, text_slices, window_hashes
 
 ship_with_tasks(__name__)
@@ -302,7 +302,7 @@ def _decided_links(docs: DataFrame, families: DataFrame, shingle_words: int, min
     """Exact links inside each family, enough of them to connect its true groups."""
     width = families.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
     wanted = families.join(width, "root").withColumnRenamed("id", "doc_id")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
+    texts = split_by_ids(docs.select("doc_id", "text"), families.select("id"))[0].join(wanted, "doc_id")
     keys = ["root", "block", "other"]
 
     def sets(batches):
@@ -396,11 +396,16 @@ def one_per_group(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
     ids = groups.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias(other_id)).agg(
         F.max(F.col("component_id") != F.col("doc_id")).alias("copy"), F.count(F.lit(1)).alias("n"))
     dropped, repeated = ids.where("copy").select(other_id), ids.where("NOT copy AND n > 1").select(other_id)
-    same_id = docs["doc_id"] == F.col(other_id)
+
+    def without(rows: DataFrame, out: DataFrame) -> DataFrame:
+        asked, kept = split_by_ids(rows, out)
+        return kept.union(asked.join(out, asked["doc_id"] == F.col(other_id), "left_anti"))
+
     if repeated.isEmpty() and groups.where("doc_id IS NULL").isEmpty():
-        return docs.join(dropped, same_id, "left_anti")
-    once = docs.where(docs["doc_id"].isNotNull()).join(dropped.union(repeated), same_id, "left_anti")
-    again = _one_per_text(docs.join(repeated, same_id, "left_semi").union(docs.where(docs["doc_id"].isNull())), shingle_words)
+        return without(docs, dropped)
+    once = without(docs.where(docs["doc_id"].isNotNull()), dropped.union(repeated))
+    again = _one_per_text(docs.join(repeated, docs["doc_id"] == F.col(other_id), "left_semi").union(docs.where(docs["doc_id"].isNull())),
+                          shingle_words)
     known = (groups.where("size > 0").groupBy(*PRINT).agg(F.count("doc_id").alias("named"), F.count(F.lit(1)).alias("rows"))
              .where("named > 0 AND named < rows"))
     copied = again["id"].isNull()

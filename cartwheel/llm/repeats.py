@@ -13,9 +13,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cartwheel.functions import ship_with_tasks
+from cartwheel.llm.words import mix
 
 ship_with_tasks(__name__)
 
@@ -25,11 +27,11 @@ SLOTS = (1 << 32) // SECTIONS
 BITS = (1 << 26) // SECTIONS
 
 
-def repeated_codes(rows: DataFrame, codes_of: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+def repeated_codes(rows: DataFrame, codes_of: Callable[[pa.RecordBatch], np.ndarray], single: bool = False) -> np.ndarray:
     """The bitmap (8 MB) for all codes of ``rows``, for :func:`may_repeat`.
 
     ``codes_of`` gives the evenly spread 64-bit codes of a batch, each at most
-    once per row.
+    once per row. With ``single`` codes that occur once are in the bitmap too.
     """
 
     def deal(batches):
@@ -52,6 +54,7 @@ def repeated_codes(rows: DataFrame, codes_of: Callable[[pa.RecordBatch], np.ndar
                 bit = np.left_shift(1, codes & 7).astype(np.uint8)
                 again = (once[section][codes >> 3] & bit) > 0
                 again[1:] |= codes[1:] == codes[:-1]
+                again |= single
                 np.bitwise_or.at(once[section], codes >> 3, bit)
                 twice[section][codes[again] & np.uint32(BITS - 1)] = True
         yield pa.RecordBatch.from_arrays([pa.array(list(twice), pa.int32()), pa.array(
@@ -65,6 +68,27 @@ def repeated_codes(rows: DataFrame, codes_of: Callable[[pa.RecordBatch], np.ndar
     return bitmap.reshape(-1)
 
 
+def _id_codes(batch: pa.RecordBatch) -> np.ndarray:
+    return mix(pc.fill_null(batch.column("doc_id").cast(pa.int64()), 0).to_numpy().view(np.uint64))
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``docs`` whose ``doc_id`` may be among ``ids`` (one column), and the rest, which surely isn't.
+
+    A join with the ids then moves only the first part.
+    """
+    bitmap = repeated_codes(ids.toDF("doc_id").where("doc_id IS NOT NULL"), _id_codes, single=True)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def part(wanted: bool) -> DataFrame:
+        def keep(batches):
+            for batch in batches:
+                yield batch.filter(pa.array(may_repeat(shared.value, _id_codes(batch)) == wanted))
+        return docs.mapInArrow(keep, docs.schema)
+
+    return part(True), part(False)
+
+
 def may_repeat(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Flag per code: may another row have it too? False is certain."""
     high = (codes >> np.uint64(32)).astype(np.int64)
