@@ -40,6 +40,7 @@ COUNTERS = 1 << 18
 COUNTER_BLOCK = 1 << 12
 BITS = 1024
 LEAF = 128
+ROW_SHINGLES = 512      # a block of rows is planned for sets of this size
 PRINT = ["size", "low", "high"]     # tells sets of shingles apart
 
 
@@ -298,34 +299,27 @@ def _possible_links(classes: DataFrame, min_percent: int) -> DataFrame:
             .sortWithinPartitions(*keys, "doc_id").mapInArrow(walk, "a bigint, b bigint"))
 
 
-def _decided_links(docs: DataFrame, families: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+def _decided_links(docs: DataFrame, classes: DataFrame, families: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Exact links inside each family, enough of them to connect its true groups."""
-    width = families.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
-    wanted = families.join(width, "root").withColumnRenamed("id", "doc_id")
+    # A family counts its rows, long texts several times, so that the sets of a block fit in memory.
+    sized = families.join(classes.select(F.col("doc_id").alias("id"), "size"), "id")
+    weight = sized.groupBy("root").agg(F.sum(F.greatest(F.lit(1.0), F.col("size") / ROW_SHINGLES)).alias("weight"))
+    wanted = families.join(weight, "root").withColumnRenamed("id", "doc_id")
     texts = split_by_ids(docs.select("doc_id", "text"), families.select("id"))[0].join(wanted, "doc_id")
     keys = ["root", "block", "other"]
 
-    def sets(batches):
-        for batch in batches:
-            rows, values, bits = [], [], []
-            for row, shingles in document_sets(batch, shingle_words):
-                rows.append(row)
-                values.append(shingles.tobytes())
-                bits.append(bitmaps(shingles))
-            kept = batch.select(["doc_id", "root", "members"]).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(values, pa.binary()), pa.array(bits, pa.binary())],
-                                             ["doc_id", "root", "members", "shingles", "bits"])
-
     def walk(batches):
         for group in key_groups(batches, keys):
-            ids, values = group["doc_id"], [np.frombuffer(v, dtype=np.uint64) for v in group["shingles"]]
-            side = group["side"] if group["block"][0] != group["other"][0] else None
-            found = connect(np.array([len(v) for v in values]), _bitmaps(group["bits"]), min_percent, side, values)
+            batch = pa.RecordBatch.from_arrays([pa.array(group["text"], pa.string())], ["text"])
+            rows, values = map(list, zip(*document_sets(batch, shingle_words)))
+            ids = group["doc_id"][rows]
+            side = group["side"][rows] if group["block"][0] != group["other"][0] else None
+            maps = [np.frombuffer(bitmaps(v), dtype=np.uint64) for v in values]
+            found = connect(np.array([len(v) for v in values]), maps, min_percent, side, values)
             yield _pairs_batch([int(ids[p]) for p, _ in found], [int(ids[q]) for _, q in found])
 
-    rows = texts.mapInArrow(sets, "doc_id bigint, root bigint, members bigint, shingles binary, bits binary")
-    rows = in_blocks(rows, "doc_id", "members")
-    return (rows.select(*keys, "side", "doc_id", "shingles", "bits").repartition(*keys)
+    rows = in_blocks(texts, "doc_id", "weight")
+    return (rows.select(*keys, "side", "doc_id", "text").repartition(*keys)
             .sortWithinPartitions(*keys, "doc_id").mapInArrow(walk, "a bigint, b bigint"))
 
 
@@ -353,7 +347,7 @@ def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame
     classes = saved(valid.groupBy(*PRINT).agg(F.min(F.struct("doc_id", "rare", "bits")).alias("first"))
                     .select("first.doc_id", "size", "first.rare", "first.bits"))
     families = components(_possible_links(classes, min_percent))
-    links = _decided_links(docs, families, shingle_words, min_percent)
+    links = _decided_links(docs, classes, families, shingle_words, min_percent)
     roots = components(links.union(copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))))
     return (profiles.select("doc_id", *PRINT).join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", *PRINT, F.coalesce("root", "doc_id").alias("component_id")))
