@@ -8,10 +8,12 @@ collected to the driver beyond model parameters.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
@@ -19,10 +21,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.common import as_date
 from cartwheel.plans import inputs
 from cartwheel.plans.sessions import _session_events
 
+log = logging.getLogger(__name__)
+
 SEED = 42
+RETURN_DAYS = 28        # a customer returns with an order within so many days
 
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
@@ -158,3 +164,59 @@ def session_booking_propensity(spark: SparkSession, root: str, first_events: int
     model = pipe.fit(df)
     return model.transform(df).select("session_id", F.col("label").cast("boolean").alias("booked"),
                                       vector_to_array("probability")[1].alias("p_booking"))
+
+
+def buying_history(orders: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """What each customer had bought before each date, and whether an order followed within ``RETURN_DAYS``.
+
+    One aggregation for all dates; customers without an order before a date have no row for it.
+    """
+    rows = orders.select("customer_id", F.to_date("created_at").alias("day"), F.explode(F.array(*map(F.lit, dates))).alias("as_of"))
+    rows = rows.withColumn("days", F.datediff("day", "as_of")).where(F.col("days") < RETURN_DAYS)
+    past = F.when(F.col("days") < 0, -F.col("days"))
+    return rows.groupBy("as_of", "customer_id").agg(
+        F.count(past).alias("orders_before"), F.count_if(past <= 3 * RETURN_DAYS).alias("orders_lately"),
+        F.min(past).alias("days_since_last"), F.max(past).alias("days_since_first"),
+        F.bool_or(F.col("days") >= 0).alias("returned")).where("orders_before > 0")
+
+
+def return_probabilities(orders: DataFrame, as_of: dt.date, earlier: int = 3) -> DataFrame:
+    """Score the customers of ``orders`` (``customer_id``, ``created_at``) by their chance to order again.
+
+    The model learns from ``earlier`` dates, ``RETURN_DAYS`` apart, whose
+    outcomes were known at ``as_of``; later orders only fill ``returned``.
+    Histories are counted in cells of a logarithmic scale, so the training
+    table stays small at any number of customers and in one fixed order. One
+    made-up customer of either outcome lets it learn from any table.
+    """
+    features = ["orders_before", "orders_lately", "days_since_last", "days_since_first"]
+    cells = [F.floor(2 * F.log2(F.col(c) + 1)).cast("double").alias(f"_{c}") for c in features]
+    names = [f"_{c}" for c in features]
+    known = orders.where(F.col("created_at") < F.lit(as_of).cast("timestamp_ntz"))
+    past = buying_history(known, [as_of - dt.timedelta(days=RETURN_DAYS * (i + 1)) for i in range(earlier)])
+    made_up = orders.sparkSession.createDataFrame([(0.0,) * len(names) + (label,) for label in (0.0, 1.0)],
+                                                  ", ".join(f"{c} double" for c in [*names, "label"]))
+    training = (past.select(*cells, F.col("returned").cast("double").alias("label")).union(made_up)
+                .groupBy(*names, "label").agg(F.count(F.lit(1)).cast("double").alias("customers"))
+                .repartition(1).sortWithinPartitions(*names, "label"))
+    model = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="_x"),
+                             LogisticRegression(featuresCol="_x", weightCol="customers", maxIter=100, regParam=0.001)]).fit(training)
+    scored = model.transform(buying_history(orders, [as_of]).select("customer_id", "orders_before", "returned", *cells))
+    return scored.select("customer_id", "orders_before", "returned", vector_to_array("probability")[1].alias("return_probability"))
+
+
+def area_under_roc(scored: DataFrame) -> float | None:
+    """Chance that a customer who returned scores above one who didn't; none without customers of both kinds."""
+    if scored.select("returned").distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="return_probability", numBins=0).evaluate(
+        scored.withColumn("label", F.col("returned").cast("double")))
+
+
+def customer_return_prediction(spark: SparkSession, root: str, as_of="2022-12-04") -> DataFrame:
+    """Each customer's chance to order again within four weeks of ``as_of``; logs how well it ranks them."""
+    orders = inputs.bookings(spark, root).where((F.col("payment_status") == "Success") & F.col("customer_id").isNotNull()
+                                                & F.col("created_at").isNotNull())
+    scored = return_probabilities(orders, as_date(as_of))
+    log.info("area under the ROC curve: %s", area_under_roc(scored))
+    return scored
