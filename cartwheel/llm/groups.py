@@ -37,6 +37,26 @@ def key_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[d
         yield held
 
 
+def batch_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Like :func:`key_groups`, as Arrow batches: long texts never become Python objects."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        values = np.stack([batch.column(key).to_numpy() for key in keys])
+        edges = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+        for lo, hi in zip(edges, edges[1:]):
+            key = tuple(values[:, lo])
+            if held and key != last:
+                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                held = []
+            held.append(batch.slice(lo, hi - lo))
+            last = key
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
 def in_blocks(df: DataFrame, id_col: str, size: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Spread groups of more than ``block_rows`` rows over pairs of blocks.
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from cartwheel.functions import ship_with_tasks
-from cartwheel.llm.groups import in_blocks, key_groups
+from cartwheel.llm.groups import batch_groups, in_blocks, key_groups
 from cartwheel.llm.links import components, saved
 from cartwheel.llm.repeats import may_repeat, repeated_codes, split_by_ids
 from cartwheel.llm.words import distinct, mix, signed, split_words, text_slices, window_hashes
@@ -40,7 +40,7 @@ COUNTERS = 1 << 18
 COUNTER_BLOCK = 1 << 12
 BITS = 1024
 LEAF = 128
-ROW_SHINGLES = 512      # a block of rows is planned for sets of this size
+ROW_SHINGLES = 2048      # a block of rows is planned for sets of this size
 PRINT = ["size", "low", "high"]     # tells sets of shingles apart
 
 
@@ -231,7 +231,9 @@ def connect(sizes: np.ndarray, maps: list[np.ndarray], percent: int, side: np.nd
         both = tree.sizes[rows][:, None] + tree.sizes[cols][None, :]
         parity = folded(tree.parity[rows] + tree.parity[cols])
         one, two = parity[:len(own)], parity[len(own):]
-        differ = np.bitwise_count(one[:, None, :] ^ two[None, :, :]).sum(axis=2, dtype=np.int64)
+        step = max(1, (1 << 19) // two.size)        # wide bitmaps are compared a few rows at a time
+        differ = np.concatenate([np.bitwise_count(one[k:k + step, None, :] ^ two[None, :, :]).sum(axis=2, dtype=np.int64)
+                                 for k in range(0, len(one), step)])
         differ = np.maximum(differ, np.abs(tree.sizes[rows][:, None] - tree.sizes[cols][None, :]))
         link = (100 + percent) * (both - differ) >= 2 * percent * both
         if flank is not None:
@@ -309,11 +311,10 @@ def _decided_links(docs: DataFrame, classes: DataFrame, families: DataFrame, shi
     keys = ["root", "block", "other"]
 
     def walk(batches):
-        for group in key_groups(batches, keys):
-            batch = pa.RecordBatch.from_arrays([pa.array(group["text"], pa.string())], ["text"])
-            rows, values = map(list, zip(*document_sets(batch, shingle_words)))
-            ids = group["doc_id"][rows]
-            side = group["side"][rows] if group["block"][0] != group["other"][0] else None
+        for group in batch_groups(batches, keys):
+            rows, values = map(list, zip(*document_sets(group, shingle_words)))
+            ids, sides, block, other = (group.column(c).to_numpy() for c in ("doc_id", "side", "block", "other"))
+            ids, side = ids[rows], sides[rows] if block[0] != other[0] else None
             maps = [np.frombuffer(bitmaps(v), dtype=np.uint64) for v in values]
             found = connect(np.array([len(v) for v in values]), maps, min_percent, side, values)
             yield _pairs_batch([int(ids[p]) for p, _ in found], [int(ids[q]) for _, q in found])
