@@ -113,6 +113,7 @@ class WordAligner:
         self.one = tiktoken.Encoding("bytes", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
         self.two = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.pieces = piece_tokens(self.two)
+        self.space = self.two.piece_to_id("▁")
         if any(b" " in piece.lstrip(b" ") for piece in self.pieces):
             raise ValueError("the model has pieces that go on after a space")
         self.size_a = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
@@ -124,7 +125,8 @@ class WordAligner:
     def _string(self, words: list[str]) -> AlignedWords:
         """Align words that can stand behind each other."""
         line = "".join(words)
-        b = self.two.encode(line[1:])       # the model adds the first space
+        # The model adds the first space, but not to nothing: what a text's last single space leaves.
+        b = self.two.encode(line[1:]) if line != " " else [self.space]
         if b"".join(map(self.pieces.__getitem__, b)) != line.encode():
             if len(words) == 1:
                 return AlignedWords(np.zeros((1, 4), np.int64), [""], np.zeros(0, np.int64), np.zeros(2, np.int64))

@@ -67,6 +67,14 @@ def test_alignment_equals_all_pairs_of_tokens(spark, files, monkeypatch):
     assert token_alignment.align_tokens(docs.limit(0), *files)[0].count() == 0
 
 
+def test_texts_that_end_in_one_space(spark, files):
+    texts = ["end ", "two words ", "line\n ", "日本 ", "end", " ", "x  "]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    want, _ = by_definition(texts, files)
+    assert all(figures[0] > 0 for figures in want)
+    assert {r["doc_id"]: tuple(r)[1:] for r in token_alignment.align_tokens(docs, *files)[0].collect()} == dict(enumerate(want))
+
+
 def test_long_stretches_and_irregular_groups():
     ends_a, ends_b, at, want = [], [], 0, []
     for n in [0, 1, 2, 3, 4, 5, 7, 8, 15, 16, 40, 100]:
