@@ -5,6 +5,7 @@ import logging
 
 import pytest
 
+from cartwheel.operators import cleaning
 from cartwheel.plans import loads
 from cartwheel.plans.quality import CheckFailed
 from cartwheel.sources.warehouse import RAW_CUSTOMERS, RAW_PRODUCTS, read_table
@@ -50,6 +51,18 @@ def test_clicks_and_bookings(spark, scratch):
     assert [r for _, r in quarantined(spark, scratch, "bookings", "booking_id")] == ["unknown_customer", "bad_basket", "bad_basket"]
 
 
+def shuffled_rows(df):
+    """Whether the plan deals whole rows out by a hash."""
+    return "hashpartitioning" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_with_a_key_of_their_own_stay_where_they_are(spark):
+    rows = [("a", 1), ("b", 1), ("b", 1), ("c", 1), ("c", 2), (None, 1), ("d", None)]
+    single, repeated = cleaning.split_repeated(spark.createDataFrame(rows, "id string, x int"), "id")
+    assert {tuple(r) for r in single.collect()} == {("a", 1), ("d", None)} and not shuffled_rows(single)
+    assert sorted(map(tuple, repeated.collect())) == [("b", 1), ("b", 1), ("c", 1), ("c", 2)] and not shuffled_rows(repeated)
+
+
 def test_reload_from_csv_keeps_marts_and_rejects_unreadable_cells(spark, scratch):
     folder = f"{scratch}/csv"
     files = {     # made-up rows; one product has a year that is no number
