@@ -18,12 +18,13 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.common import as_date
 from cartwheel.plans import inputs
 from cartwheel.plans.sessions import _session_events
+from cartwheel.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -141,23 +142,24 @@ def daily_revenue_forecast(spark: SparkSession, root: str, horizon: int = 28) ->
 def session_booking_propensity(spark: SparkSession, root: str, first_events: int = 3) -> DataFrame:
     """Chance that a session ends in an order, from its first few events.
 
-    Each session's first ``first_events`` events (by time, then id) are found
-    with a range-partitioned ranking, counted per event name, and fed to a
-    logistic regression whose label is whether the session has a booking
-    event. Every session is scored.
+    Each session's first ``first_events`` events (by time, then id) are counted
+    per event name and fed to a logistic regression whose label is whether the
+    session has a booking event. Every session is scored. Tasks drop all but
+    their first events of a session before these are shuffled, so a session of
+    any length is a few rows per task. The features are stored, because
+    training goes over them several times.
     """
-    from cartwheel.operators.ranking import rank_within_groups
-
     events = _session_events(spark, root).select("session_id", "event_time", "event_id", "event_name",
                                                  "traffic_source")
-    ranked = rank_within_groups(events, ["session_id"], ["event_time", "event_id"])
-    head = ranked.where(F.col("_rank") <= first_events)
+    in_order = Window.partitionBy("session_id").orderBy("event_time", "event_id")
+    head = events.withColumn("_rank", F.row_number().over(in_order)).where(F.col("_rank") <= first_events)
     names = ["HOMEPAGE", "SEARCH", "ITEM_DETAIL", "SCROLL", "CLICK_PROMO", "ADD_TO_CART", "ADD_PROMO"]
     feats = head.groupBy("session_id").agg(
         *[F.count_if(F.col("event_name") == n).cast("double").alias(n.lower()) for n in names],
         F.max((F.col("traffic_source") == "WEB").cast("double")).alias("web"))
     label = events.groupBy("session_id").agg(F.max((F.col("event_name") == "BOOKING").cast("double")).alias("label"))
-    df = feats.join(label, "session_id").fillna(0.0)
+    checkpoint_root(spark)
+    df = feats.join(label, "session_id").fillna(0.0).checkpoint(eager=True)
     cols = [n.lower() for n in names] + ["web"]
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="_x"),
                             LogisticRegression(featuresCol="_x", labelCol="label", maxIter=50, regParam=0.01)])

@@ -92,3 +92,14 @@ def test_erasure(spark, scratch):
     assert [r["customer_id"] for r in read_table(spark, scratch, "bi.daily_customer_metrics").collect()] == [2]
     again = erasure.erase_customers(spark, f"{scratch}/out", ids, f"{scratch}/again", scratch).collect()
     assert {tuple(r)[2:4] for r in again} == {(0, 0)}
+
+
+def test_propensity_learns_from_first_events_read_once(spark, scratch):
+    at = lambda s: dt.datetime(2022, 6, 1, 12, 0, s)
+    clicks = [dict(event_id=f"{session}-{i}", session_id=f"s{session}", event_time=at(i), event_name=name, traffic_source="WEB")
+              for session in range(20) for i, name in enumerate(
+                  ["HOMEPAGE", "ADD_TO_CART" if session % 2 else "SEARCH", "SCROLL", "SEARCH", "BOOKING" if session % 2 else "SCROLL"])]
+    scored = models.session_booking_propensity(spark, write_exports(spark, scratch, clicks=clicks))
+    rows = {r["session_id"]: r for r in scored.collect()}
+    assert len(rows) == 20 and all(r["booked"] == (r["p_booking"] > 0.5) == bool(int(k[1:]) % 2) for k, r in rows.items())
+    assert scored.inputFiles() == []       # scores come from stored features, not from cleaning the clicks again
