@@ -89,3 +89,12 @@ def test_click_ingest_after_a_stop_before_the_table(spark, scratch, monkeypatch)
     assert [(r["event_id"], r["event_time"], r["event_metadata"]) for r in rows] == [(IDS[1], day(1), None)]
     state = ingest.stream_dir(spark, "click_ingest", root, f"{scratch}/warehouse")
     assert spark.read.parquet(f"{state}/quarantine").count() == 1
+
+
+def test_a_date_is_written_as_one_file(spark, scratch):
+    root = write_exports(spark, f"{scratch}/in")
+    ids = [f"00000000-0000-4000-8000-{i:012d}" for i in range(200)]
+    for part in range(4):
+        add_bookings(spark, root, *({**booking(0, day(1 + i % 5)), "booking_id": ids[i]} for i in range(part, 200, 4)))
+    stored = ingest.stream_booking_ingest(spark, root, f"{scratch}/warehouse")
+    assert stored.count() == 200 and len(stored.inputFiles()) == 5
