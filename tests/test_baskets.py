@@ -3,6 +3,7 @@ import itertools
 
 from pyspark.sql import functions as F
 
+from cartwheel.operators import graph
 from cartwheel.operators.baskets import line_items, with_basket
 from cartwheel.plans import baskets, quality
 from tests.conftest import write_exports
@@ -48,6 +49,24 @@ def test_pair_counts_match_brute_force(spark, scratch):
     assert items == {(1,): 4, (2,): 5, (3,): 3, (1, 2): 4, (2, 3): 3}
 
 
+def test_pagerank_equals_the_definition_in_few_jobs(spark):
+    # "e" has no way out, "f" no links at all.
+    links = [("a", "b", 3.0), ("b", "a", 1.0), ("b", "c", 1.0), ("c", "a", 2.0), ("c", "e", 2.0), ("d", "d", 1.0), ("d", "a", 1.0)]
+    names = "abcdef"
+    out = {n: sum(w for s, _, w in links if s == n) for n in names}
+    want = dict.fromkeys(names, 1 / 6)
+    for _ in range(300):
+        even = (0.15 + 0.85 * sum(want[n] for n in names if not out[n])) / 6
+        want = {n: even + 0.85 * sum(want[s] * w / out[s] for s, d, w in links if d == n) for n in names}
+    spark.sparkContext.setJobGroup("ranks", "ranks")
+    got = graph.pagerank(spark.createDataFrame([*zip(names)], "node string"), spark.createDataFrame(links, "src string, dst string, weight double"))
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("ranks"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    scores = {r["node"]: r["score"] for r in got.collect()}
+    assert scores.keys() == want.keys() and all(abs(scores[n] - want[n]) < 1e-10 for n in names)
+    assert jobs < 40
+
+
 def test_type_violation_rules(spark, scratch):
     # Made-up malformed rows for the test.
     rows = [_booking("not-a-uuid", "junk"), _booking("0b1f0a3e-1111-2222-3333-444455556666", "{'a': 1}"),
