@@ -39,8 +39,9 @@ ship_with_tasks(__name__)
 COUNTERS = 1 << 18
 COUNTER_BLOCK = 1 << 12
 BITS = 1024
+SIDE_SHINGLES = 1 << 18   # shingles of each side that are compared at once
 LEAF = 128
-ROW_SHINGLES = 2048      # a block of rows is planned for sets of this size
+ROW_SHINGLES = 512       # a block of rows is planned for sets of this size
 PRINT = ["size", "low", "high"]     # tells sets of shingles apart
 
 
@@ -191,7 +192,14 @@ def intersections(left: list[np.ndarray], right: list[np.ndarray], columns: int
 
     Both sides become 0/1 matrices over the tokens of the left one, some
     columns at a time, so memory doesn't depend on the size of the sets' union.
+    Many large sets are taken in halves.
     """
+    for sets, other, axis in ((left, right, 0), (right, left, 1)):
+        if len(sets) > 1 and sum(map(len, sets)) > SIDE_SHINGLES:
+            half = len(sets) // 2
+            parts = sets[:half], sets[half:]
+            return np.concatenate([intersections(p, other, columns) if axis == 0 else intersections(other, p, columns)
+                                   for p in parts], axis=axis)
     one, two = np.concatenate(left), np.concatenate(right)
     present = distinct(one)
     own, other = np.searchsorted(present, one), np.minimum(np.searchsorted(present, two), len(present) - 1)

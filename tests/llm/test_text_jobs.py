@@ -1,6 +1,7 @@
 """Text-collection jobs against brute-force versions on small made-up rows."""
 
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -326,3 +327,15 @@ def test_pipeline_drops_toxic_copied_and_leaked_documents(spark, tmp_path):
     assert kept["toxicity"] - kept["near_copies"] == {501} and kept["near_copies"] - kept["benchmark_leaks"] == {503}
     placed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert placed.count() == docs.count() and {r["shard"] for r in placed.select("shard").distinct().collect()} == set(range(16))
+
+
+def test_large_sets_are_compared_in_little_memory():
+    rng = np.random.default_rng(8)
+    sets = [np.unique(rng.integers(0, 2 ** 63, 20_000, dtype=np.uint64)) for _ in range(60)]
+    sets += [s[::2] for s in sets]
+    tracemalloc.start()
+    got = ngram_join.intersections(sets, sets[::-1])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30_000_000
+    assert [got[0, 119], got[0, 59], got[60, 59], got[0, 0]] == [len(sets[0]), len(sets[60]), len(sets[60]), 0]
