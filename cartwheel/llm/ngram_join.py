@@ -5,10 +5,13 @@ their shingle sets reaches a threshold. Comparing all pairs is avoided in
 three steps, none of which can lose a link:
 
 1. Documents with equal sets form one class; its smallest id stands for it.
-2. Each class lists the rarest few of its shingles. Sets this similar always
-   share one of them, so only documents that share a listed shingle meet.
-   Rarity comes from a fixed-size table of counts over all documents; it only
-   orders the shingles, so shared counters cost time, never links.
+2. The range of shingle hashes is cut into more parts than two sets this
+   similar can differ in, so some part is equal in both. Each class lists a
+   code for just enough of its parts, and only documents that share a code
+   meet. Unrelated texts may share a shingle, but hardly ever a whole part, so
+   few meet in vain however many documents there are. Parts with rare shingles
+   are listed first. Rarity comes from a fixed-size table of counts over all
+   documents; it only orders the parts, so shared counters never cost links.
 3. Where they meet, a *signature tree* is built: leaves hold documents,
    inner nodes the OR of their bitmaps and the range of their set sizes.
    Walking the tree against itself drops every pair of nodes whose largest
@@ -21,6 +24,8 @@ a large family of near copies costs about one link per member, not all pairs.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,7 +36,7 @@ from pyspark.sql.types import LongType, StructType
 from cartwheel.functions import ship_with_tasks
 from cartwheel.llm.groups import batch_groups, in_blocks, key_groups
 from cartwheel.llm.links import components, saved
-from cartwheel.llm.repeats import may_repeat, repeated_codes, split_by_ids
+from cartwheel.llm.repeats import id_codes, may_repeat, repeated_codes, split_by_ids
 from cartwheel.llm.words import distinct, mix, signed, split_words, text_slices, window_hashes
 
 ship_with_tasks(__name__)
@@ -42,6 +47,7 @@ BITS = 1024
 SIDE_SHINGLES = 1 << 18   # shingles of each side that are compared at once
 LEAF = 128
 ROW_SHINGLES = 512       # a block of rows is planned for sets of this size
+LEAST_PARTED = 70        # at lower similarities (percent) equal parts would be too small to tell texts apart
 PRINT = ["size", "low", "high"]     # tells sets of shingles apart
 
 
@@ -116,30 +122,99 @@ def _shingle_counts(docs: DataFrame, shingle_words: int) -> np.ndarray:
     return total.reshape(-1)
 
 
-def _profiles(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """Per row: set size, a 128-bit print of the set, its rarest shingles and its bitmap."""
-    rarity = _shingle_counts(docs, shingle_words)
-    rarity = np.minimum(rarity, 2 ** 32 - 1).astype(np.uint32)
+def size_bands(percent: int) -> list[int]:
+    """Smallest set size of each band; sets that may link are in the same band or in neighbouring ones."""
+    lows = [1]
+    while lows[-1] < 1 << 40:
+        lows.append(100 * (100 * lows[-1] // percent) // percent + 1)
+    return lows
+
+
+def part_codes(shingles: np.ndarray, weights: np.ndarray, bands: list[int], percent: int) -> np.ndarray:
+    """Codes of which two different sets share at least one if their similarity reaches ``percent``.
+
+    ``weights`` tells how rare each shingle is. The larger set's band says into
+    how many parts both are cut. If the sets differ in up to ``d`` shingles, all
+    but ``d`` parts are equal, and the heaviest of these is among the ``d + 1``
+    heaviest parts of both sets.
+    """
+    size = len(shingles)
+    if percent < LEAST_PARTED:      # single shingles: of the rarest few, one is shared
+        return shingles[np.lexsort((shingles, -weights))[:size - -(-percent * size // 100) + 1]]
+    own, largest = bisect_right(bands, size) - 1, 100 * size // percent
+    sums, heavy = np.zeros(size + 1, np.uint64), np.zeros(size + 1, np.int64)
+    np.cumsum(shingles, out=sums[1:])
+    np.cumsum(weights, out=heavy[1:])
+    found = [np.zeros(0, np.uint64)]
+    for band in (own, own + 1):
+        top = bands[band + 1] - 1
+        differ = (100 - percent) * (size + min(largest, top)) // (100 + percent)
+        if largest < bands[band] or differ == 0:
+            continue
+        parts = 5 * ((100 - percent) * 2 * top // (100 + percent) + 1) // 4 + 1
+        numbers = np.arange(1, parts + 1, dtype=np.uint64)
+        ends = np.searchsorted(shingles, numbers[:-1] * np.uint64(2 ** 64 // parts))
+        edges = np.concatenate([[0], ends, [size]])
+        codes = mix(np.diff(sums[edges]) + mix(numbers + np.uint64(band << 40)))
+        found.append(codes[np.lexsort((codes, -np.diff(heavy[edges])))[:differ + 1]])
+    return np.concatenate(found)
+
 
-    def profile(batches):
+def _prints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Per row: id, set size and a 128-bit print of the set."""
+
+    def prints(batches):
         for batch in batches:
-            n = batch.num_rows
-            sizes, low, high = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64)
-            rare, bits = [None] * n, [None] * n
+            columns = np.zeros((3, batch.num_rows), dtype=np.uint64)
             for row, shingles in document_sets(batch, shingle_words):
-                size = len(shingles)
-                sizes[row], low[row], high[row] = set_print(shingles)
-                listed = size - -(-min_percent * size // 100) + 1
-                order = np.lexsort((shingles, rarity[shingles >> np.uint64(46)]))[:listed]
-                rare[row] = signed(shingles[order])
-                bits[row] = bitmaps(shingles)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id").cast(pa.int64()), "size": pa.array(sizes),
-                "low": pa.array(signed(low)), "high": pa.array(signed(high)),
-                "rare": pa.array(rare, pa.list_(pa.int64())), "bits": pa.array(bits, pa.binary())})
+                columns[:, row] = set_print(shingles)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *(pa.array(signed(c)) for c in columns)],
+                                             ["doc_id", *PRINT])
+
+    return saved(docs.select("doc_id", "text").mapInArrow(prints, "doc_id bigint, size bigint, low bigint, high bigint"))
 
-    return saved(docs.select("doc_id", "text").mapInArrow(
-        profile, "doc_id bigint, size bigint, low bigint, high bigint, rare array<bigint>, bits binary"))
+
+def _candidates(docs: DataFrame, first_ids: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Per class that may share a code with another: its id, set size, such codes and its bitmaps.
+
+    The codes are computed twice, first to find those that repeat, because
+    keeping them all would take about as much room as the texts.
+    """
+    counts = _shingle_counts(docs, shingle_words)
+    weights = (16 * (1 + np.log2(counts.max() + 1) - np.log2(counts + 1))).astype(np.int64)
+    bands = size_bands(min_percent)
+    context = docs.sparkSession.sparkContext
+    firsts = context.broadcast(repeated_codes(first_ids.toDF("doc_id"), id_codes, single=True))
+    rarity = context.broadcast(weights)
+
+    def coded(batch):
+        """Yield (id, set, codes) of the documents that stand for a class; a few copies may slip in."""
+        batch = batch.filter(pa.array(may_repeat(firsts.value, id_codes(batch))))
+        ids = batch.column("doc_id").to_pylist()
+        for row, shingles in document_sets(batch, shingle_words):
+            yield ids[row], shingles, part_codes(shingles, rarity.value[shingles >> np.uint64(46)], bands, min_percent)
+
+    def codes_of(batch):
+        return np.concatenate([np.zeros(0, np.uint64), *(codes for _, _, codes in coded(batch))])
+
+    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    repeated = context.broadcast(repeated_codes(texts, codes_of))
+
+    def list_repeated(batches):
+        for batch in batches:
+            ids, sizes, listed, bits = [], [], [], []
+            for doc_id, shingles, codes in coded(batch):
+                codes = codes[may_repeat(repeated.value, codes)]
+                if len(codes):
+                    ids.append(doc_id)
+                    sizes.append(len(shingles))
+                    listed.append(signed(codes))
+                    bits.append(bitmaps(shingles))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(listed, pa.list_(pa.int64())), pa.array(bits, pa.binary())], ["doc_id", "size", "codes", "bits"])
+
+    return saved(texts.mapInArrow(list_repeated, "doc_id bigint, size bigint, codes array<bigint>, bits binary"))
 
 
 class SignatureTree:
@@ -268,29 +343,16 @@ def _bitmaps(column: np.ndarray) -> list[np.ndarray]:
 
 
 def _possible_links(classes: DataFrame, min_percent: int) -> DataFrame:
-    """Links between classes that share a rare shingle and whose bitmaps allow a link."""
-    def codes_of(batch):
-        return batch.column("rare").flatten().to_numpy().view(np.uint64)
-
-    repeated = classes.sparkSession.sparkContext.broadcast(repeated_codes(classes.select("rare"), codes_of))
-
-    def list_shared(batches):
-        for batch in batches:
-            codes = codes_of(batch)
-            rows = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column("rare")).to_numpy())
-            kept = may_repeat(repeated.value, codes)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows[kept])), pa.array(signed(codes[kept]))],
-                                             ["doc_id", "shingle"])
-
-    listed = classes.select("doc_id", "rare").mapInArrow(list_shared, "doc_id bigint, shingle bigint")
-    # Many shingles are shared by the very same documents; one of them is enough to compare these.
+    """Links between classes that share a code and whose bitmaps allow a link."""
+    listed = classes.select("doc_id", F.explode("codes").alias("code"))
+    # Many codes are shared by the very same documents; one of them is enough to compare these.
     member = F.xxhash64("doc_id")
-    shared = (listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(member).alias("one"),
-                                            F.bit_xor(F.xxhash64(member, F.lit(1))).alias("two")).where("members > 1")
-              .groupBy("members", "one", "two").agg(F.min("shingle").alias("shingle")).select("shingle", "members"))
-    members = listed.join(shared, "shingle").join(classes.select("doc_id", "size", "bits"), "doc_id")
+    shared = (listed.groupBy("code").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(member).alias("one"),
+                                         F.bit_xor(F.xxhash64(member, F.lit(1))).alias("two")).where("members > 1")
+              .groupBy("members", "one", "two").agg(F.min("code").alias("code")).select("code", "members"))
+    members = listed.join(shared, "code").join(classes.select("doc_id", "size", "bits"), "doc_id")
     members = in_blocks(members, "doc_id", "members")
-    keys = ["shingle", "block", "other"]
+    keys = ["code", "block", "other"]
 
     def walk(batches):
         a, b = [], []
@@ -349,12 +411,11 @@ def ngram_components(docs: DataFrame, shingle_words: int = 5, min_percent: int =
 
 def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Per row its id, the print of its set and its component."""
-    profiles = _profiles(docs, shingle_words, min_percent)
+    profiles = _prints(docs, shingle_words)
     valid = profiles.where("size > 0 AND doc_id IS NOT NULL")
     smallest = valid.groupBy(*PRINT).agg(F.min("doc_id").alias("first_id"))
     copies = valid.select("doc_id", "size", "low", "high").join(smallest, PRINT)
-    classes = saved(valid.groupBy(*PRINT).agg(F.min(F.struct("doc_id", "rare", "bits")).alias("first"))
-                    .select("first.doc_id", "size", "first.rare", "first.bits"))
+    classes = _candidates(docs, smallest.select("first_id"), shingle_words, min_percent)
     families = components(_possible_links(classes, min_percent))
     links = _decided_links(docs, classes, families, shingle_words, min_percent)
     roots = components(links.union(copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))))

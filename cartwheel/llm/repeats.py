@@ -68,7 +68,8 @@ def repeated_codes(rows: DataFrame, codes_of: Callable[[pa.RecordBatch], np.ndar
     return bitmap.reshape(-1)
 
 
-def _id_codes(batch: pa.RecordBatch) -> np.ndarray:
+def id_codes(batch: pa.RecordBatch) -> np.ndarray:
+    """Evenly spread codes of the ``doc_id`` of each row; null counts as 0."""
     return mix(pc.fill_null(batch.column("doc_id").cast(pa.int64()), 0).to_numpy().view(np.uint64))
 
 
@@ -77,13 +78,13 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
 
     A join with the ids then moves only the first part.
     """
-    bitmap = repeated_codes(ids.toDF("doc_id").where("doc_id IS NOT NULL"), _id_codes, single=True)
+    bitmap = repeated_codes(ids.toDF("doc_id").where("doc_id IS NOT NULL"), id_codes, single=True)
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def part(wanted: bool) -> DataFrame:
         def keep(batches):
             for batch in batches:
-                yield batch.filter(pa.array(may_repeat(shared.value, _id_codes(batch)) == wanted))
+                yield batch.filter(pa.array(may_repeat(shared.value, id_codes(batch)) == wanted))
         return docs.mapInArrow(keep, docs.schema)
 
     return part(True), part(False)

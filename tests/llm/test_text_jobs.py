@@ -339,3 +339,28 @@ def test_large_sets_are_compared_in_little_memory():
     tracemalloc.stop()
     assert peak < 30_000_000
     assert [got[0, 119], got[0, 59], got[60, 59], got[0, 0]] == [len(sets[0]), len(sets[60]), len(sets[60]), 0]
+
+
+@pytest.mark.parametrize("percent", [90, 80, 70, 50])
+def test_similar_sets_share_a_code_and_others_do_not(percent):
+    rng = np.random.default_rng(7)
+    common = np.sort(rng.integers(0, 2 ** 63, 40, dtype=np.uint64) * np.uint64(2))     # shingles that all texts may hold
+    bands = ngram_join.size_bands(percent)
+
+    def codes(values):
+        return set(ngram_join.part_codes(values, np.where(np.isin(values, common), 16, 100), bands, percent).tolist())
+
+    unrelated = [codes(np.unique(np.concatenate([common, rng.integers(0, 2 ** 63, 360, dtype=np.uint64) * np.uint64(2)])))
+                 for _ in range(60)]
+    if percent >= 80:
+        assert sum(len(a & b) > 0 for a in unrelated for b in unrelated if a is not b) < 40
+    for trial in range(3000):
+        size = int(rng.integers(1, 60)) if trial % 3 else int(rng.integers(60, 900))
+        one = np.unique(rng.integers(0, 2 ** 63, size, dtype=np.uint64) * np.uint64(2))
+        differ = (100 - percent) * 2 * size // (100 + percent)
+        dropped = int(rng.integers(0, differ + 1))
+        added = rng.integers(0, 2 ** 63, int(rng.integers(0, differ + 2)), dtype=np.uint64) * np.uint64(2)
+        two = np.unique(np.concatenate([rng.permutation(one)[dropped:], added]))
+        shared = len(np.intersect1d(one, two))
+        if 100 * shared >= percent * len(np.union1d(one, two)) and not np.array_equal(one, two):
+            assert codes(one) & codes(two)
