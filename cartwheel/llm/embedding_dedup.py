@@ -1,114 +1,289 @@
 """Find near-duplicate embeddings and keep one of each group.
 
-Vectors are normalised in double precision and compared only with vectors of
-their own label. Spherical k-means, fitted on a bounded sample, divides the
-sphere into cells; every vector is assigned, none is left out. Cosines are
-computed as blocked matrix products within a cell. Two vectors this close can
-still fall on either side of a cell border, so a vector also visits each
-neighbouring cell whose border is nearer than the link distance. That makes
-the search exact: the cells only decide where two vectors meet.
+Vectors are compared only with vectors of their own label, in two steps.
+
+The search looks for pairs that may be close enough. It moves only codes, one
+byte per number, with a bound on what rounding changed. Each label is dealt
+into a few large blocks, and a task holds one block while the codes of others
+stream by. Spherical k-means divides the block into cells. A vector within the
+link angle of a member can't be further from the cell's centre than the member
+is, plus that angle, so it meets only cells for which this holds. The bounds
+allow for rounding: no link is lost.
+
+The comparison then takes the vectors themselves, but only those that the
+search found company for, and computes their cosines in double precision
+among the vectors they are connected with.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import ship_with_tasks
 from cartwheel.llm.groups import in_blocks, key_groups
-from cartwheel.llm.links import components, saved
-from cartwheel.llm.samples import about
+from cartwheel.llm.links import Forest, components, saved
 
 ship_with_tasks(__name__)
 
-SAMPLE_ROWS = 20_000     # vectors that k-means is fitted on, about
-ROWS_PER_CELL = 4_000
-MOST_CELLS = 1_024
+SAMPLE_ROWS = 20_000        # vectors of a block that k-means is fitted on
+ROWS_PER_CELL = 250
+MOST_CELLS = 2_048
+BLOCK_ROWS = 1 << 20        # codes that one task holds
+SHARED_ROWS = 1 << 18       # a label with more vectors is worth several tasks
+VISITORS = 16_384           # codes that search a block at once, at most
+LEADING = 15                # numbers compared first
+MARKS = 1 << 27             # bits that tell which vectors have company
+FAMILY_ROWS = 1 << 15       # vectors of a family that one task compares with as many others
 CHUNK = 512
 
 
-def spherical_kmeans(units: np.ndarray, cells: int, rounds: int = 12, seed: int = 7) -> np.ndarray:
+def spherical_kmeans(units: np.ndarray, cells: int, rounds: int = 6, seed: int = 7) -> np.ndarray:
     """Unit centroids after ``rounds`` of assignment by cosine and averaging."""
     pick = np.random.default_rng(seed).permutation(len(units))[:cells]
     centroids = units[pick]
-    for _ in range(rounds):
+    for _ in range(rounds if cells > 1 else 1):
         nearest = (units @ centroids.T).argmax(axis=1)
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, units)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = np.where(norms > 1e-12, sums / np.maximum(norms, 1e-12), centroids)
+        centroids = np.where(norms > 1e-6, sums / np.maximum(norms, 1e-6), centroids)
     return centroids
 
 
-def _unit_rows(batches):
-    """Normalised vectors as bytes; null where a vector can't be compared."""
-    for batch in batches:
-        out = []
-        for vector in batch.column("embedding").to_pylist():
-            unit = None
-            if vector and None not in vector:
-                values = np.array(vector, dtype=np.float64)
-                largest = np.abs(values).max()
-                if np.isfinite(largest) and largest > 0:
-                    values = values / largest
-                    unit = (values / np.sqrt((values * values).sum()) + 0.0).tobytes()
-            out.append(unit)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("vec_id").cast(pa.int64()), batch.column("label").cast(pa.string()), pa.array(out, pa.binary())],
-            ["vec_id", "label", "unit"])
+def _units(column: pa.Array):
+    """Row numbers and unit vectors of a list column, by width; rows that can't be compared are left out."""
+    widths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False).copy()
+    holes = pc.list_parent_indices(column).filter(pc.is_null(pc.list_flatten(column)))
+    widths[holes.to_numpy(zero_copy_only=False)] = 0
+    for width in np.unique(widths[widths > 0]).tolist():
+        rows = np.flatnonzero(widths == width)
+        values = column.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
+        largest = np.abs(values).max(axis=1)
+        fine = np.isfinite(largest) & (largest > 0)
+        values = values[fine] / largest[fine, None]
+        yield rows[fine], values / np.sqrt((values * values).sum(axis=1, keepdims=True)) + 0.0
 
 
-def _matrix(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype=np.float64).reshape(len(column), -1)
+def _codes(units: np.ndarray) -> np.ndarray:
+    """One signed byte per number, then four that hold how far the code's direction is from the vector."""
+    steps = np.rint(units * (127 / np.abs(units).max(axis=1, keepdims=True)))
+    away = np.linalg.norm(steps / np.linalg.norm(steps, axis=1, keepdims=True) - units, axis=1)
+    return np.hstack([steps.astype(np.int8).view(np.uint8), (away + 1e-6).astype(np.float32)[:, None].view(np.uint8)])
 
 
-def _cells(vectors: DataFrame, centroids: np.ndarray, least_cosine: float) -> DataFrame:
-    """Each vector in its own cell and, as a visitor, in lower cells within reach."""
-    reach = np.sqrt(2 - 2 * least_cosine) + 1e-9
-    apart = np.linalg.norm(centroids[:, None, :] - centroids[None, :, :], axis=2)
-    width = centroids.shape[1]
+def _described(vectors: DataFrame, extra: str = "", marks=None) -> DataFrame:
+    """``vec_id`` and ``digest`` of every row, equal for equal directions of one label, null where nothing can be compared.
+
+    ``extra`` may name ``code``, or ``embedding`` for only those rows whose
+    digest is among ``marks``. Both come with ``part``, a number for the label
+    and width.
+    """
 
-    def place(batches):
+    def describe(batches):
         for batch in batches:
-            lengths = np.array([len(u) for u in batch.column("unit").to_pylist()])
-            fits = np.flatnonzero(lengths == 8 * width)
-            rows, cells, visits = [np.flatnonzero(lengths != 8 * width)], [], []
-            cells.append(np.full(len(rows[0]), -1))
-            visits.append(np.zeros(len(rows[0]), dtype=bool))
-            if len(fits):
-                near = _matrix(batch.column("unit").take(pa.array(fits)).to_pylist()) @ centroids.T
-                home = near.argmax(axis=1)
-                gap = near[np.arange(len(fits)), home][:, None] - near
-                inside = gap <= reach * apart[home]
-                inside &= np.arange(near.shape[1])[None, :] < home[:, None]
-                row, cell = np.nonzero(inside)
-                rows += [fits, fits[row]]
-                cells += [home, cell]
-                visits += [np.zeros(len(fits), dtype=bool), np.ones(len(row), dtype=bool)]
-            taken = batch.take(pa.array(np.concatenate(rows)))
-            yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(np.concatenate(cells).astype(np.int32)), pa.array(np.concatenate(visits))],
-                [*taken.schema.names, "cell", "visits"])
-
-    return vectors.mapInArrow(place, "vec_id bigint, label string, unit binary, copies bigint, cell int, visits boolean")
-
-
-def _compare(placed: DataFrame, least_cosine: float) -> DataFrame:
+            ids, labels, column = batch.column("vec_id"), batch.column("label").to_pylist(), batch.column("embedding")
+            known = ids.is_valid().to_numpy(zero_copy_only=False)
+            digests, parts, codes = [None] * len(labels), [None] * len(labels), [None] * len(labels)
+            for rows, units in _units(column):
+                packed = _codes(units) if extra == "code" else None
+                heads = {label: f"{units.shape[1]} {label}".encode() for label in set(labels)}
+                numbers = {label: int.from_bytes(blake2b(head, digest_size=8).digest(), "little", signed=True)
+                           for label, head in heads.items()}
+                for i, row in enumerate(rows.tolist()):
+                    label = labels[row]
+                    if label is not None and known[row]:
+                        digests[row] = blake2b(units[i].tobytes() + heads[label], digest_size=16).digest()
+                        parts[row] = numbers[label]
+                        codes[row] = packed[i].tobytes() if extra == "code" else None
+            columns = {"vec_id": ids, "digest": pa.array(digests, pa.binary())}
+            if extra:
+                columns |= {"part": pa.array(parts, pa.int64()), extra: pa.array(codes, pa.binary()) if extra == "code" else column}
+            out = pa.RecordBatch.from_pydict(columns)
+            if marks is not None:
+                bits = np.array([-1 if d is None else _mark(d) for d in digests], dtype=np.int64)
+                out = out.filter(pa.array((bits >= 0) & (marks.value[bits >> 3] >> (bits & 7) & 1 > 0)))
+            yield out
+
+    kind = {"": "", "code": ", part bigint, code binary",
+            "embedding": f", part bigint, embedding {vectors.schema['embedding'].dataType.simpleString()}"}[extra]
+    return (vectors.select(F.col("vec_id").cast("bigint"), F.col("label").cast("string"), "embedding")
+            .mapInArrow(describe, "vec_id bigint, digest binary" + kind))
+
+
+def _mark(digest: bytes) -> int:
+    return int.from_bytes(digest[:4], "big") % MARKS
+
+
+def _directions(codes: np.ndarray) -> np.ndarray:
+    steps = codes[:, :-4].view(np.int8).astype(np.float32)
+    return steps / np.linalg.norm(steps, axis=1, keepdims=True)
+
+
+def _away(codes: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(codes[:, -4:]).view(np.float32)[:, 0]
+
+
+def _leading(units: np.ndarray) -> np.ndarray:
+    """The first numbers and the length of the rest: no two vectors are further apart in this form."""
+    return np.hstack([units[:, :LEADING], np.linalg.norm(units[:, LEADING:], axis=1, keepdims=True)])
+
+
+def _places(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of what is true; much faster for few of them than numpy's own in two dimensions."""
+    return np.divmod(np.flatnonzero(table), table.shape[1])
+
+
+def _one_each(nodes: np.ndarray) -> np.ndarray:
+    """A position of every value in ``nodes``."""
+    last = np.full(int(nodes.max() - nodes.min()) + 1, -1)
+    last[nodes - nodes.min()] = np.arange(len(nodes))
+    return last[last >= 0]
+
+
+def _roots(forest: Forest, nodes: np.ndarray) -> np.ndarray:
+    root = np.zeros(int(nodes.max() - nodes.min()) + 1, dtype=np.int64)
+    for node in nodes[_one_each(nodes)].tolist():
+        root[node - nodes.min()] = forest.find(node)
+    return root[nodes - nodes.min()]
+
+
+class Block:
+    """Codes of one label in cells, to be searched by others."""
+
+    def __init__(self, ids: np.ndarray, codes: np.ndarray, least_cosine: float):
+        n = len(ids)
+        self.angle = np.arccos(min(1.0, least_cosine))
+        sample = np.random.default_rng(5).permutation(n)[:SAMPLE_ROWS]
+        self.centres = spherical_kmeans(_directions(codes[sample]), max(1, min(MOST_CELLS, n // ROWS_PER_CELL, len(sample))))
+        cell, near = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.float32)
+        for lo in range(0, n, VISITORS):
+            cosines = _directions(codes[lo:lo + VISITORS]) @ self.centres.T
+            cell[lo:lo + VISITORS], near[lo:lo + VISITORS] = cosines.argmax(axis=1), cosines.max(axis=1)
+        near -= _away(codes) + np.float32(1e-5)
+        order = np.lexsort((-near, cell))
+        self.ids, self.codes, self.cell, near = ids[order], codes[order], cell[order], near[order]
+        self.leading = np.concatenate([_leading(_directions(self.codes[lo:lo + VISITORS])) for lo in range(0, n, VISITORS)])
+        self.away = float(_away(codes).max())
+        self.shells = []        # rows of a cell about as far from its centre, and the least cosine of who may be close to them
+        edges = [0, *(np.flatnonzero(np.diff(self.cell)) + 1).tolist(), n]
+        for first, end in zip(edges, edges[1:]):
+            step = max(64, -(-(end - first) // 4))
+            for lo in range(first, end, step):
+                hi = min(end, lo + step)
+                widest = np.arccos(np.clip(near[hi - 1], -1, 1)) + self.angle
+                self.shells.append((int(self.cell[lo]), lo, hi, float(np.cos(min(widest, np.pi))) - 1e-5))
+        self.forest = Forest(n + VISITORS)
+
+    def links(self, ids: np.ndarray, codes: np.ndarray, start: int | None = None) -> list[tuple[int, int]]:
+        """Pairs of ids that connect everything possibly close; ``start`` is the place of the block's own rows."""
+        n, found = len(self.ids), []
+        first = n if start is None else start
+        if start is None:
+            self.forest.parent[n:] = range(n, n + VISITORS)
+        units, away = _directions(codes), _away(codes)
+        leading, near = _leading(units), self.centres @ units.T
+        near += away
+        reach = 2 * np.sin(self.angle / 2) + self.away + float(away.max())
+        least = np.float32(1 - reach * reach / 2 - 1e-5)
+        for cell, lo, hi, limit in self.shells:
+            ends = len(ids) if start is None else int(np.searchsorted(self.cell[start:start + len(ids)], cell, "right"))
+            rows = np.flatnonzero(near[cell, :ends] >= limit)
+            if not len(rows):
+                continue
+            a, b = _places(self.leading[lo:hi] @ leading[rows].T >= least)
+            if len(a) * 16 > (hi - lo) * len(rows):
+                a, b = _places(_directions(self.codes[lo:hi]) @ units[rows].T >= least)
+            elif len(a):
+                close = np.einsum("ij,ij->i", _directions(self.codes[lo + a]), units[rows[b]]) >= least
+                a, b = a[close], b[close]
+            a, b = a + lo, rows[b] + first
+            while len(a):
+                apart = _roots(self.forest, a) != _roots(self.forest, b)
+                a, b = a[apart], b[apart]
+                if len(a):
+                    picks = np.concatenate([_one_each(a), _one_each(b)])
+                    found += [(int(self.ids[x]), int(ids[y - first])) for x, y in zip(a[picks].tolist(), b[picks].tolist())
+                              if self.forest.join(x, y)]
+        return found
+
+
+def _company(distinct: DataFrame, least_cosine: float) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all vectors of one part that may be close enough."""
+    keys = ["part", "block", "visits"]
+
+    def search(batches):
+        place, block, held, rows = None, None, [], 0
+
+        def settle(visits):
+            """Turn held rows into the block, or let them visit it."""
+            nonlocal block, held, rows
+            ids, codes = np.concatenate([i for i, _ in held]), np.concatenate([c for _, c in held])
+            held, rows, found = [], 0, []
+            if not visits:
+                block = Block(ids, codes, least_cosine)
+                ids, codes = block.ids, block.codes
+            if block is not None:
+                step = -(-len(ids) // -(-len(ids) // VISITORS))
+                for lo in range(0, len(ids), step):
+                    found += block.links(ids[lo:lo + step], codes[lo:lo + step], None if visits else lo)
+            return pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()),
+                                               "b": pa.array([b for _, b in found], pa.int64())})
+
+        for batch in batches:
+            values = np.stack([batch.column(key).cast(pa.int64()).to_numpy() for key in keys])
+            edges = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+            for lo, hi in zip(edges, edges[1:]):
+                if lo == hi:
+                    continue
+                now = tuple(values[:, lo].tolist())
+                if held and now != place:
+                    yield settle(place[2])
+                if place is None or now[:2] != place[:2]:
+                    block = None
+                place = now
+                codes = np.frombuffer(b"".join(batch.column("code").slice(lo, hi - lo).to_pylist()), dtype=np.uint8)
+                held.append((batch.column("vec_id").to_numpy()[lo:hi], codes.reshape(hi - lo, -1)))
+                rows += hi - lo
+                if place[2] and rows >= 8 * VISITORS:
+                    yield settle(True)
+        if held:
+            yield settle(place[2])
+
+    sizes = distinct.groupBy("part").agg(F.count(F.lit(1)).alias("members"))
+    shared = F.least(F.lit(4), F.ceil(F.col("members") / SHARED_ROWS))
+    sizes = sizes.select("part", F.greatest(F.ceil(F.col("members") / BLOCK_ROWS), shared).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("digest"), "blocks").cast("int")
+    # Around the circle of blocks each one visits the half that follows; opposite blocks meet once.
+    steps = F.floor((F.col("blocks") - F.when(own * 2 >= F.col("blocks"), 1).otherwise(0)) / 2).cast("int")
+    dealt = (distinct.join(sizes, "part").withColumn("step", F.explode(F.sequence(F.lit(0), steps)))
+             .select("part", ((own + F.col("step")) % F.col("blocks")).alias("block"), (F.col("step") > 0).alias("visits"),
+                     "vec_id", "code"))
+    return saved(dealt.repartition("part", "block").sortWithinPartitions(*keys).mapInArrow(search, "a bigint, b bigint"))
+
+
+def _compare(families: DataFrame, least_cosine: float) -> DataFrame:
     """Direct links per vector (``a``, ``links``) and links that connect groups (``a``, ``b``)."""
-    keys = ["label", "cell", "dims", "block", "other"]
+    keys = ["family", "part", "block", "other"]
 
     def walk(batches):
         for group in key_groups(batches, keys):
-            units, ids, copies = _matrix(group["unit"]), group["vec_id"], group["copies"].astype(np.int64)
-            visits, side = group["visits"].astype(bool), group["side"]
+            new = np.ones(len(group["digest"]), dtype=bool)
+            new[1:] = group["digest"][1:] != group["digest"][:-1]
+            units = np.stack(group["embedding"][new]).astype(np.float64)
+            units /= np.abs(units).max(axis=1, keepdims=True)
+            units /= np.sqrt((units * units).sum(axis=1, keepdims=True))
+            ids, copies, side = group["first_id"][new], group["copies"][new].astype(np.int64), group["side"][new]
             across = group["block"][0] != group["other"][0]
             label, counts, found = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64), []
             for lo in range(0, len(ids), CHUNK):
                 rows = slice(lo, lo + CHUNK)
                 link = units[rows] @ units.T >= least_cosine
-                link &= ~(visits[rows][:, None] & visits[None, :])
                 if across:
                     link &= side[rows][:, None] != side[None, :]
                 link[np.arange(link.shape[0]), np.arange(lo, lo + link.shape[0])] = False
@@ -124,11 +299,20 @@ def _compare(placed: DataFrame, least_cosine: float) -> DataFrame:
                 "b": pa.array([None] * len(linked) + [q for _, q in found], pa.int64()),
                 "links": pa.array([*counts[linked].tolist(), *[0] * len(found)], pa.int64())})
 
-    placed = placed.withColumn("dims", F.length("unit"))
-    sizes = placed.groupBy("label", "cell", "dims").agg(F.count(F.lit(1)).alias("members"))
-    rows = in_blocks(placed.join(sizes, ["label", "cell", "dims"]), "vec_id", "members")
-    return saved(rows.select(*keys, "side", "vec_id", "copies", "visits", "unit").repartition(*keys)
-                 .sortWithinPartitions(*keys, "vec_id").mapInArrow(walk, "a bigint, b bigint, links bigint"))
+    rows = in_blocks(families, "digest", "members", FAMILY_ROWS)
+    return saved(rows.select(*keys, "side", "first_id", "copies", "digest", "embedding").repartition(*keys)
+                 .sortWithinPartitions(*keys, "digest").mapInArrow(walk, "a bigint, b bigint, links bigint"))
+
+
+def _marks(digests: DataFrame) -> np.ndarray:
+    """A bit for every digest, in a table of fixed size."""
+    place = F.conv(F.substring(F.hex("digest"), 1, 8), 16, 10).cast("bigint") % MARKS
+    table = np.zeros(MARKS // 8, dtype=np.uint8)
+    # Spark numbers buckets from 1 for positions above 0, and bits from 0.
+    for bucket, bits in (digests.select((place + 1).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+                         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place"))).collect()):
+        table[(bucket - 1) * 4096:bucket * 4096] = np.frombuffer(bits, dtype=np.uint8)
+    return table
 
 
 def embedding_groups(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
@@ -145,29 +329,26 @@ def embedding_groups(vectors: DataFrame, least_cosine: float = 0.98) -> DataFram
     as they occur; repeated rows count as vectors of their own. An empty table
     gives an empty result.
     """
-    rows = saved(vectors.select("vec_id", "label", "embedding")
-                 .mapInArrow(_unit_rows, "vec_id bigint, label string, unit binary"))
-    valid = rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND unit IS NOT NULL")
-    distinct = saved(valid.groupBy("label", "unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
-                     .select("vec_id", "label", "unit", "copies"))
-    total = distinct.count()
-    sample = [r["unit"] for r in about(distinct, SAMPLE_ROWS, "vec_id").orderBy("vec_id").select("unit").collect()]
-    sample = [u for u in sample if len(u) == len(sample[0])]
-    cells = max(1, min(MOST_CELLS, total // ROWS_PER_CELL, len(sample)))
-    centroids = spherical_kmeans(_matrix(sample), cells) if sample else np.ones((1, 1))
-    compared = _compare(_cells(distinct, centroids, least_cosine), least_cosine)
-    same = valid.join(distinct.select("label", "unit", "copies", F.col("vec_id").alias("first_id")), ["label", "unit"]) \
-        .select("vec_id", "first_id", "copies")
+    distinct = saved(_described(vectors, "code").where("digest IS NOT NULL").groupBy("digest", "part")
+                     .agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.min("code").alias("code")))
+    company = components(_company(distinct, least_cosine)).select(F.col("id").alias("first_id"), F.col("root").alias("family"))
+    close = saved(distinct.select("digest", "part", F.col("vec_id").alias("first_id"), "copies").join(company, "first_id"))
+    sizes = close.groupBy("family", "part").agg(F.count(F.lit(1)).alias("members"))
+    marks = vectors.sparkSession.sparkContext.broadcast(_marks(close))
+    compared = _compare(_described(vectors, "embedding", marks).drop("part", "vec_id").join(close, "digest")
+                        .join(sizes, ["family", "part"]), least_cosine)
+    marks.unpersist()
+    repeated = distinct.where("copies > 1").select("digest", F.col("vec_id").alias("first_id"), "copies")
+    rows = saved(_described(vectors).join(repeated, "digest", "left").select(
+        "vec_id", F.when(F.col("digest").isNotNull(), F.coalesce("first_id", "vec_id")).alias("first_id"),
+        F.coalesce("copies", F.lit(1)).alias("copies")))
     links = compared.where("b IS NOT NULL").select("a", "b")
-    roots = components(links.union(same.select(F.col("vec_id").alias("a"), F.col("first_id").alias("b"))))
+    roots = components(links.union(rows.where("vec_id <> first_id").select("vec_id", "first_id")))
     counts = compared.where("b IS NULL").groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("near"))
-    linked = (same.join(counts, "first_id", "left")
-              .select("vec_id", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links")))
-    alone = rows.where("vec_id IS NULL OR label IS NULL OR unit IS NULL").select("vec_id", F.lit(0).cast("bigint").alias("n_links"))
     component = F.coalesce("root", "vec_id")
-    return (linked.union(alone).join(roots.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-            .select("vec_id", "n_links", component.alias("component_id"),
-                    F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept")))
+    return (rows.join(counts, "first_id", "left").join(roots.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+            .select("vec_id", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"),
+                    component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept")))
 
 
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -3,12 +3,15 @@
 import re
 import tracemalloc
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from cartwheel.llm import (decontamination, embedding_dedup, language_id, ngram_join, sharding, source_mix,
                            substring_dedup, token_counts, toxicity, url_filter)
+from cartwheel.session import checkpoint_root
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "sha", "to", "vi") for b in ("", "ran", "sol", "ti", "x")]
 DOCS = "doc_id bigint, text string, lang string, source string, _size string, label string"
@@ -129,6 +132,33 @@ def test_embedding_groups(spark):
     assert embedding_dedup.embedding_groups(frame.limit(0)).count() == 0
 
 
+def test_large_labels_meet_in_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    units = rng.normal(size=(700, 12))
+    units[350:] = units[rng.integers(0, 60, 350)] + rng.normal(size=(350, 12)) * 0.08
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    labels = np.where(np.arange(700) % 7 < 4, 1, 2)
+    near = (units @ units.T >= 0.98) & (labels[:, None] == labels[None, :]) & ~np.eye(700, dtype=bool)
+    root = grouped(np.argwhere(near).tolist(), range(700))
+    frame = spark.createDataFrame([(i, u.tolist(), int(x)) for i, (u, x) in enumerate(zip(units, labels))],
+                                  "vec_id bigint, embedding array<double>, label int").repartition(3)
+    for name, value in {"BLOCK_ROWS": 60, "ROWS_PER_CELL": 5, "VISITORS": 16, "LEADING": 4, "FAMILY_ROWS": 8}.items():
+        monkeypatch.setattr(embedding_dedup, name, value)
+    got = {tuple(r) for r in embedding_dedup.embedding_groups(frame).collect()}
+    assert near.sum() > 500 and got == {(i, int(near[i].sum()), root[i], root[i] == i) for i in range(700)}
+
+
+def test_embeddings_take_little_room(spark):
+    """Vectors in random directions, which no cells keep apart: less is stored than the vectors themselves take."""
+    vectors = np.random.default_rng(8).normal(size=(6000, 128)).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>, label int")
+    root = Path(urlparse(checkpoint_root(spark)).path)
+    stored = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    before = stored()
+    assert embedding_dedup.embedding_groups(frame).where("kept").count() == 6000
+    assert stored() - before < vectors.nbytes
+
+
 def test_mix_meets_targets(docs, rows, empty):
     got = source_mix.mix_sources(docs, [3, 1, 2]).collect()
     again = source_mix.mix_sources(docs.repartition(2), [3, 1, 2]).collect()
